@@ -140,36 +140,84 @@ def equal_width_histogram(df: DataFrame, value: str, keys: Sequence[str], bins:
     return out
 
 
+def _pair_moments(columns: Sequence[str], shift: Sequence[float]):
+    """Per-partition pairwise moment matrices, as one row per partition.
+
+    For columns a and b over the rows where both are present: count,
+    sum of shifted a, sum of squared shifted a, sum of products, min and
+    max of a.  Matrices are flattened row-major (index a * p + b).
+    """
+    import numpy as np
+
+    p = len(columns)
+    centre = np.asarray(shift, dtype=float)
+
+    def partial(batches):
+        n = np.zeros((p, p))
+        s1 = np.zeros((p, p))
+        s2 = np.zeros((p, p))
+        sab = np.zeros((p, p))
+        lo = np.full((p, p), np.inf)
+        hi = np.full((p, p), -np.inf)
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float, na_value=np.nan)
+            present = ~np.isnan(x)
+            m = present.astype(float)
+            z = np.where(present, x - centre, 0.0)
+            n += m.T @ m
+            s1 += z.T @ m
+            s2 += (z * z).T @ m
+            sab += z.T @ z
+            for b in range(p):
+                rows = present[:, b]
+                if rows.any():
+                    xb = x[rows]
+                    lo[:, b] = np.minimum(lo[:, b], np.where(present[rows], xb, np.inf).min(axis=0))
+                    hi[:, b] = np.maximum(hi[:, b], np.where(present[rows], xb, -np.inf).max(axis=0))
+        import pandas as pd
+        yield pd.DataFrame({"n": [n.ravel()], "s1": [s1.ravel()], "s2": [s2.ravel()], "sab": [sab.ravel()],
+                            "lo": [lo.ravel()], "hi": [hi.ravel()]})
+
+    return partial
+
+
 def pairwise_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns``, over rows where both are present.
 
-    One aggregation pass computes, per unordered pair, the pair count, the
-    sample covariance and both pairwise-masked deviations.  r is null below
-    two rows or when either column is constant over the pair's rows.
+    Each partition reduces its rows to p x p moment matrices with NumPy
+    (counts, shifted sums, squares, cross products, min and max); Spark sums
+    them cell by cell, so the work is one scan and a p^2-row aggregation.
+    Values are shifted by the column means first, which keeps the sums well
+    conditioned.  r is null below two rows or when either column is constant
+    over the pair's rows.
     """
     cols = list(columns)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            ca, cb = F.col(f"`{a}`"), F.col(f"`{b}`")
-            both = ca.isNotNull() & cb.isNotNull()
-            ma, mb = F.when(both, ca), F.when(both, cb)
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [F.count_if(both).alias(f"n_{tag}"), F.covar_samp(ma, mb).alias(f"c_{tag}"),
-                     F.stddev_samp(ma).alias(f"sa_{tag}"), F.stddev_samp(mb).alias(f"sb_{tag}")]
-            pairs.append((a, b, tag))
-    wide = df.agg(*aggs)
-    entries = []
-    for a, b, tag in pairs:
-        r = F.try_divide(F.col(f"c_{tag}"), F.col(f"sa_{tag}") * F.col(f"sb_{tag}"))
-        r = F.when((F.col(f"sa_{tag}") > 0) & (F.col(f"sb_{tag}") > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-        entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                F.col(f"n_{tag}").cast("bigint").alias("rows"), r.alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"),
-                                    F.col(f"n_{tag}").cast("bigint").alias("rows"), r.alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    p = len(cols)
+    data = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    means = data.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(p)]).first()
+    shift = [float(means[i]) if means[i] is not None else 0.0 for i in range(p)]
+    arr = "array<double>"
+    schema = f"n {arr}, s1 {arr}, s2 {arr}, sab {arr}, lo {arr}, hi {arr}"
+    partials = data.mapInPandas(_pair_moments(cols, shift), schema)
+    cells = partials.select(F.posexplode(F.arrays_zip("n", "s1", "s2", "sab", "lo", "hi")).alias("pos", "m"))
+    summed = cells.groupBy("pos").agg(
+        F.sum("m.n").alias("n"), F.sum("m.s1").alias("s1"), F.sum("m.s2").alias("s2"), F.sum("m.sab").alias("sab"),
+        F.min("m.lo").alias("lo"), F.max("m.hi").alias("hi"))
+    a_idx, b_idx = F.floor(F.col("pos") / p).cast("int"), (F.col("pos") % p).cast("int")
+    ab = summed.select(a_idx.alias("a"), b_idx.alias("b"), "n", "s1", "s2", "sab", "lo", "hi")
+    ba = ab.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("s1").alias("t1"), F.col("s2").alias("t2"),
+                   F.col("lo").alias("tlo"), F.col("hi").alias("thi"))
+    j = ab.join(ba, ["a", "b"])
+    n = F.col("n")
+    cov = F.col("sab") - F.col("s1") * F.col("t1") / n
+    va = F.col("s2") - F.col("s1") * F.col("s1") / n
+    vb = F.col("t2") - F.col("t1") * F.col("t1") / n
+    varying = (F.col("hi") > F.col("lo")) & (F.col("thi") > F.col("tlo"))
+    r = F.when((n >= 2) & varying & (va > 0) & (vb > 0),
+               F.least(F.greatest(cov / F.sqrt(va * vb), F.lit(-1.0)), F.lit(1.0)))
+    names = F.array(*[F.lit(c) for c in cols])
+    return j.select(F.get(names, F.col("a")).alias("column_a"), F.get(names, F.col("b")).alias("column_b"),
+                    n.cast("bigint").alias("rows"), r.alias("r"))
 
 
 def gaussian_density(df: DataFrame, value: str, key: str, points: int = 100) -> DataFrame:
