@@ -9,3 +9,12 @@ same way on a laptop and on a cluster.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside Python workers (mapInPandas bodies and the
+# helpers they call) are shipped by value, so executors need no installed
+# copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
