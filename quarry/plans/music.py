@@ -172,20 +172,25 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def slerp(a: Column, b: Column, t: Column) -> Column:
-    """Spherical interpolation between vectors a and b at t; linear when they are parallel or opposite.
+def slerp_steps(a: Column, b: Column, steps: int) -> Column:
+    """Per step s (t = s / (steps - 1)): the spherical interpolation weights (wa, wb) of a and b.
 
-    Null when either vector has zero length.
+    With w the angle between a and b (cosine clipped to [-1, 1]):
+    wa = sin((1 - t) w) / sin w and wb = sin(t w) / sin w, or 1 - t and t
+    when sin w = 0 (parallel or opposite vectors).  ``zero`` marks a pair
+    where either vector has zero length.
     """
     na, nb = F.sqrt(dot(a, a)), F.sqrt(dot(b, b))
-    c = F.least(F.greatest(dot(a, b) / (na * nb), F.lit(-1.0)), F.lit(1.0))
-    w = F.acos(c)
+    w = F.acos(F.least(F.greatest(F.try_divide(dot(a, b), na * nb), F.lit(-1.0)), F.lit(1.0)))
     sw = F.sin(w)
-    wa = F.sin((F.lit(1.0) - t) * w) / sw
-    wb = F.sin(t * w) / sw
-    curved = F.zip_with(a, b, lambda x, y: wa * x + wb * y)
-    straight = F.zip_with(a, b, lambda x, y: (F.lit(1.0) - t) * x + t * y)
-    return F.when((na == 0) | (nb == 0), F.lit(None)).when(sw == 0, straight).otherwise(curved)
+    zero = (na == 0) | (nb == 0)
+    out = []
+    for s in range(steps):
+        t = s / (steps - 1)
+        wa = F.when(sw == 0, F.lit(1.0 - t)).otherwise(F.try_divide(F.sin(F.lit(1.0 - t) * w), sw))
+        wb = F.when(sw == 0, F.lit(t)).otherwise(F.try_divide(F.sin(F.lit(t) * w), sw))
+        out.append(F.struct(F.lit(s).alias("step"), wa.alias("wa"), wb.alias("wb"), zero.alias("zero")))
+    return F.array(*out)
 
 
 def consecutive_pairs(latents: DataFrame) -> DataFrame:
@@ -197,10 +202,16 @@ def consecutive_pairs(latents: DataFrame) -> DataFrame:
 
 
 def interpolate(pairs: DataFrame, steps: int = 3) -> DataFrame:
-    t = F.col("step").cast("double") / F.lit(float(steps - 1))
-    spread = pairs.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
-    return spread.select("theme", "first_segment_id", "second_segment_id", F.col("step").cast("int"),
-                         slerp(F.col("a"), F.col("b"), t).alias("vector"))
+    """``steps`` evenly spaced points (ends included) on the arc between each pair's vectors a and b.
+
+    The scalar weights of every step are computed once per pair and
+    exploded, so the element-wise blend only reads two numbers per step.
+    """
+    spread = pairs.select("theme", "first_segment_id", "second_segment_id", "a", "b",
+                          F.explode(slerp_steps(F.col("a"), F.col("b"), steps)).alias("w"))
+    blended = F.zip_with("a", "b", lambda x, y: F.col("w.wa") * x + F.col("w.wb") * y)
+    return spread.select("theme", "first_segment_id", "second_segment_id", F.col("w.step").cast("int").alias("step"),
+                         F.when(~F.col("w.zero"), blended).alias("vector"))
 
 
 def latent_interpolation(spark: SparkSession, tables_dir: str, steps: int = 3) -> DataFrame:
@@ -226,8 +237,8 @@ def note_blend(spark: SparkSession, tables_dir: str, steps: int = 3, seed: int =
     points = interpolate(ends, steps).select("theme", "step", F.col("vector").alias("p"))
     sims = points.join(latents, "theme").select(
         "theme", "step", "segment_id",
-        (dot(F.col("p"), F.col("vector")) / F.sqrt(dot(F.col("p"), F.col("p")) * dot(F.col("vector"), F.col("vector"))))
-        .alias("similarity"))
+        F.try_divide(dot(F.col("p"), F.col("vector")),
+                     F.sqrt(dot(F.col("p"), F.col("p")) * dot(F.col("vector"), F.col("vector")))).alias("similarity"))
     decoded = sims.groupBy("theme", "step").agg(
         F.max_by(F.struct("segment_id", "similarity"), F.struct(F.col("similarity"), F.negative("segment_id")))
         .alias("d"))

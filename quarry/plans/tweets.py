@@ -167,7 +167,10 @@ class TextStudy:
         enc, self.length = encode(texts, self.mapping, max(length, 1))
         # Texts longer than the training maximum keep their first ids; padding fills the rest.
         enc = enc.withColumn("ids", F.slice("ids", 1, self.length))
-        self.data = enc.select("id", "split", F.col("target").cast("double").alias("label"), "ids").cache()
+        # Spread rows over the cluster's task slots, so every slot trains on its own share.
+        workers = spark.sparkContext.defaultParallelism
+        self.data = enc.select("id", "split", F.col("target").cast("double").alias("label"), "ids").repartition(
+            workers, "id").cache()
         train = self.data.filter(F.col("split") == "train")
         self.shapes = {name: NetShape(self.vocab_size, EMBEDDING, hidden)
                        for name, hidden in (("small", SMALL), ("large", LARGE)) if name in models}
