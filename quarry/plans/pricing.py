@@ -239,11 +239,15 @@ def conform_requests(requests: DataFrame) -> DataFrame:
     judged = staged.withColumn("_problems", problems).withColumn(
         "valid", F.col("_object") & (F.size("_problems") == 0))
     first = F.get(F.col("_problems"), 0)
-    return judged.select(
-        *[c for c in requests.columns], "valid",
+    row = F.struct(
+        *[F.col(c) for c in requests.columns], F.col("valid"),
         F.when(~F.col("_object"), F.lit("not_json")).otherwise(first["reason"]).alias("reason"),
         F.when(F.col("_object"), first["field"]).alias("field"),
         *[F.when(F.col("valid"), F.col(f"_x_{f}")).cast(FEATURE_SCHEMA[f].dataType).alias(f) for f in FIELDS])
+    # Emitting the row through a generator stops the optimizer from copying the
+    # parsing expressions into later filters and projections: each body is
+    # parsed once.
+    return judged.select(F.inline(F.array(row)))
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
