@@ -92,6 +92,15 @@ def city_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_coordinates_of(load(spark, tables_dir, "api_responses"))
 
 
+CITY_COORDINATES_SQL = """
+WITH g AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY fetched_at DESC, response_id DESC) AS rn
+           FROM api_responses WHERE service = 'geocode' AND status = 200)
+SELECT city, TRY_CAST(json_extract_string(body, '$[0].lat') AS DOUBLE) AS city_lat,
+       TRY_CAST(json_extract_string(body, '$[0].lon') AS DOUBLE) AS city_lon
+FROM g WHERE rn = 1
+"""
+
+
 def usable_forecasts(replies: DataFrame, min_days: int = 8) -> DataFrame:
     """Forecast replies with status 200 and at least ``min_days`` daily entries, parsed once."""
     fc = replies.filter((F.col("service") == "forecast") & (F.col("status") == 200))
@@ -124,6 +133,19 @@ def city_daily_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.get(F.col("d.weather"), 0)["description"].alias("description"))
 
 
+CITY_DAILY_FORECAST_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY fetched_at DESC, response_id DESC) AS rn
+           FROM api_responses
+           WHERE service = 'forecast' AND status = 200 AND coalesce(json_array_length(body, '$.daily'), 0) >= 8)
+SELECT city, CAST(d AS INTEGER) AS day,
+       TRY_CAST(json_extract(body, '$.daily[' || d || '].temp.day') AS DOUBLE) AS temp_day,
+       TRY_CAST(json_extract(body, '$.daily[' || d || '].pop') AS DOUBLE) AS pop,
+       TRY_CAST(json_extract(body, '$.daily[' || d || '].wind_speed') AS DOUBLE) AS wind_speed,
+       json_extract_string(body, '$.daily[' || d || '].weather[0].description') AS description
+FROM f, range(1, 8) t(d) WHERE rn = 1
+"""
+
+
 # ---------------------------------------------------------------- pages
 
 def hotel_cards_of(pages: DataFrame) -> DataFrame:

@@ -69,3 +69,9 @@ def test_destination_rankings(spark, sf001):
     assert scores == sorted(scores, reverse=True)
     per_city = D.top_hotels_per_city(spark, sf001).collect()
     assert max(r["rank"] for r in per_city) <= 5
+
+
+def test_replies_match_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_matches_sql(D.city_coordinates(spark, d), D.CITY_COORDINATES_SQL, d)
+        assert_matches_sql(D.city_daily_forecast(spark, d), D.CITY_DAILY_FORECAST_SQL, d)

@@ -129,3 +129,8 @@ def test_scatter_points_bounded_and_real(spark, sf001):
     assert set(counts) == set(S.SCATTER_FEATURES) and all(v == 100 for v in counts.values())
     again = S.sales_scatter_points(spark, sf001, limit=100)
     assert sorted(pts.collect()) == sorted(again.collect())
+
+
+def test_outlier_trim_matches_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_matches_sql(S.sales_outlier_trim(spark, d), S.SALES_OUTLIER_TRIM_SQL, d)
