@@ -23,6 +23,7 @@ from quarry.operators.text import (ENGLISH_STOP_WORDS, drop_listed, encode_ids,
 from quarry.sources.tables import read_table
 
 NUM_WORDS = 1000
+ROWS_PER_WORKER = 3000
 
 
 def load_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,8 +168,10 @@ class TextStudy:
         enc, self.length = encode(texts, self.mapping, max(length, 1))
         # Texts longer than the training maximum keep their first ids; padding fills the rest.
         enc = enc.withColumn("ids", F.slice("ids", 1, self.length))
-        # Spread rows over the cluster's task slots, so every slot trains on its own share.
-        workers = spark.sparkContext.defaultParallelism
+        # Spread rows over task slots, each slot training on its own share of at least
+        # ROWS_PER_WORKER rows: smaller shards make averaged local training underfit.
+        rows = texts.filter(F.col("split") == "train").count()
+        workers = max(1, min(spark.sparkContext.defaultParallelism, rows // ROWS_PER_WORKER))
         self.data = enc.select("id", "split", F.col("target").cast("double").alias("label"), "ids").repartition(
             workers, "id").cache()
         train = self.data.filter(F.col("split") == "train")
