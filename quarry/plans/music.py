@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.sampling import seeded_hash, unit_draw
+from quarry.operators.sequences import next_in_order, running_total_before
 from quarry.sources.tables import read_table
 
 WINDOW_BARS = 16
@@ -122,9 +123,7 @@ def note_windows_16bar(spark: SparkSession, tables_dir: str) -> DataFrame:
 def medley_of(notes: DataFrame) -> DataFrame:
     """Each theme's sequences end to end in seq_id order, notes shifted by the earlier durations."""
     cat = catalog_of(notes)
-    # One row per file: the running total over a theme's files stays a file-level window.
-    earlier = Window.partitionBy("theme").orderBy("seq_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = cat.select("seq_id", F.coalesce(F.sum("duration").over(earlier), F.lit(0.0)).alias("_offset"))
+    offsets = running_total_before(cat, "theme", "seq_id", "duration", "_offset").select("seq_id", "_offset")
     shifted = visible(notes).join(offsets, "seq_id")
     return shifted.select("theme", "seq_id", "pos", "pitch", (F.col("start") + F.col("_offset")).alias("start"),
                           (F.col("end") + F.col("_offset")).alias("end"))
@@ -195,10 +194,10 @@ def slerp_steps(a: Column, b: Column, steps: int) -> Column:
 
 def consecutive_pairs(latents: DataFrame) -> DataFrame:
     """Each segment beside the next segment of its theme by segment_id."""
-    nxt = Window.partitionBy("theme").orderBy("segment_id")
-    return latents.select("theme", F.col("segment_id").alias("first_segment_id"), F.col("vector").alias("a"),
-                          F.lead("segment_id").over(nxt).alias("second_segment_id"),
-                          F.lead("vector").over(nxt).alias("b")).filter(F.col("second_segment_id").isNotNull())
+    linked = next_in_order(latents.select("theme", "segment_id", "vector"), "theme", "segment_id", ["vector"])
+    return linked.select("theme", F.col("segment_id").alias("first_segment_id"), F.col("vector").alias("a"),
+                         F.col("next_segment_id").alias("second_segment_id"), F.col("next_vector").alias("b")
+                         ).filter(F.col("second_segment_id").isNotNull())
 
 
 def interpolate(pairs: DataFrame, steps: int = 3) -> DataFrame:

@@ -78,3 +78,24 @@ def test_samples_are_seeded_and_valid(spark, sf001):
     blend = M.note_blend(spark, sf001).collect()
     assert {r["step"] for r in blend} == {0, 1, 2}
     assert all(r["offset_seconds"] == 32.0 * r["step"] for r in blend)
+
+
+def test_sequence_operators_match_windows(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from quarry.operators.sequences import next_in_order, running_total_before
+
+    rng = np.random.default_rng(4)
+    keys = rng.choice(10_000, size=400, replace=False)
+    rows = [("g1" if i % 3 else "g2", int(k), float(rng.integers(0, 9))) for i, k in enumerate(keys)]
+    rows.append(("g3", 5, 1.0))
+    df = spark.createDataFrame(rows, "g string, k bigint, v double")
+    w = Window.partitionBy("g").orderBy("k")
+    ref = df.select("g", "k", F.lead("k").over(w).alias("nk"), F.lead("v").over(w).alias("nv"),
+                    F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("t"))
+    got = next_in_order(df, "g", "k", ["v"], buckets=7)
+    got = running_total_before(got, "g", "k", "v", "t", buckets=5)
+    a = sorted((r["g"], r["k"], r["nk"], r["nv"], r["t"]) for r in ref.collect())
+    b = sorted((r["g"], r["k"], r["next_k"], r["next_v"], r["t"]) for r in got.collect())
+    assert a == b
