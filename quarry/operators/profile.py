@@ -96,3 +96,13 @@ def top_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out.select("column", "position", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
                       F.coalesce(F.col("unique"), F.lit(0)).cast("bigint").alias("unique"),
                       F.col("b.value").alias("top"), F.col("b.freq").cast("bigint").alias("freq"))
+
+
+def column_info(df: DataFrame) -> DataFrame:
+    """Name, Spark type and non-null count of every column, in one aggregation pass."""
+    fields = df.schema.fields
+    wide = df.agg(*[F.count(q(f.name)).alias(f"_n{i}") for i, f in enumerate(fields)])
+    entries = F.array(*[F.struct(F.lit(f.name).alias("column"), F.lit(i).alias("position"),
+                                 F.lit(f.dataType.simpleString()).alias("type"),
+                                 F.col(f"_n{i}").cast("bigint").alias("non_null")) for i, f in enumerate(fields)])
+    return wide.select(F.explode(entries).alias("e")).select("e.*")
