@@ -1,6 +1,7 @@
 import re
 from urllib.parse import urljoin
 
+import numpy as np
 import pandas as pd
 
 from quarry.plans import destinations as D
@@ -75,3 +76,66 @@ def test_replies_match_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_matches_sql(D.city_coordinates(spark, d), D.CITY_COORDINATES_SQL, d)
         assert_matches_sql(D.city_daily_forecast(spark, d), D.CITY_DAILY_FORECAST_SQL, d)
+
+
+def _regex_cards(pages: pd.DataFrame) -> pd.DataFrame:
+    rows = []
+    for pid, loc, url, html in zip(pages["page_id"], pages["location"], pages["url"], pages["html"], strict=True):
+        for pos, card in enumerate(re.split(r'<div class="sr-card"[^>]*>', html)[1:]):
+            name = re.search(r'class="sr-title"[^>]*>([^<]*)<', card)
+            href = re.search(r'<a class="sr-link" href="([^"]*)"', card)
+            score = re.search(r'class="sr-score"[^>]*>([^<]*)<', card)
+            desc = re.search(r'class="sr-desc"[^>]*>([^<]*)<', card)
+            s = score.group(1).strip().replace(",", ".") if score else None
+            try:
+                s = float(s) if s is not None else None
+            except ValueError:
+                s = None
+            rows.append({"page_id": int(pid), "page_url": url, "position": pos, "location": loc,
+                         "name": name.group(1).strip() if name else None,
+                         "url": urljoin(url, href.group(1).replace("&amp;", "&")) if href else None, "score": s,
+                         "description": desc.group(1).strip() if desc else None})
+    return pd.DataFrame(rows)
+
+
+def test_hotel_records_match_pandas(spark, sf001):
+    pages = pd.read_parquet(f"{sf001}/search_pages.parquet")
+    pages = pages.sort_values("page_id").drop_duplicates(["url", "html"], keep="first")
+    cards = _regex_cards(pages)
+    linked = cards[cards["url"].notna()].sort_values(["page_url", "position"]).drop_duplicates(
+        ["location", "url"], keep="first")
+    kept = pd.concat([linked, cards[cards["url"].isna()]])
+    detail = pd.read_parquet(f"{sf001}/hotel_pages.parquet").sort_values(["fetched_at", "page_id"])
+    latest = detail.drop_duplicates("url", keep="last")
+    coords = {}
+    for url, html in zip(latest["url"], latest["html"], strict=True):
+        m = re.search(r'data-atlas-latlng="([^"]*)"', html)
+        parts = m.group(1).split(",") if m else []
+        try:
+            coords[url] = (float(parts[0]), float(parts[1])) if len(parts) >= 2 else (None, None)
+        except ValueError:
+            coords[url] = (None, None)
+    def none_if_nan(v):
+        return None if isinstance(v, float) and v != v else v
+
+    expected = sorted(repr((r.location, r.url, none_if_nan(r.score), coords.get(r.url, (None, None))[0],
+                            coords.get(r.url, (None, None))[1])) for r in kept.itertuples())
+    got = sorted(repr((r["location"], r["url"], r["score"], r["lat"], r["lon"]))
+                 for r in D.hotel_records(spark, sf001).collect())
+    assert got == expected
+
+
+def test_rankings_follow_their_rules(spark, sf001):
+    rows = D.destination_rows(spark, sf001).toPandas()
+    summary = rows.groupby("city").agg(t=("temperature_7d", lambda s: np.mean(s.iloc[0]) if s.iloc[0] is not None else np.nan),
+                                       p=("pop_7d", lambda s: np.mean(s.iloc[0]) if s.iloc[0] is not None else np.nan),
+                                       w=("wind_7d", lambda s: np.mean(s.iloc[0]) if s.iloc[0] is not None else np.nan))
+    summary = summary.reset_index()
+    picked = summary.sort_values(["t", "city"], ascending=[False, True], na_position="last").head(5)
+    ranked = picked.sort_values(["p", "w", "city"], na_position="last")["city"].tolist()
+    got = [r["city"] for r in sorted(D.top_destinations(spark, sf001).collect(), key=lambda r: r["rank"])]
+    assert got == ranked
+    best = rows[rows["city"].isin(ranked)].sort_values(["score", "hotel_name", "url"],
+                                                       ascending=[False, True, True]).head(20)
+    got_h = [r["url"] for r in sorted(D.top_hotels_in_top_destinations(spark, sf001).collect(), key=lambda r: r["rank"])]
+    assert got_h == best["url"].tolist()
