@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.scalar import char_count, clean_text, mean_word_length, word_count
+from quarry.functions.scalar import NON_SPACE_RUN, char_count, clean_text, mean_word_length, word_count
 from quarry.ml.classifier import (EMBEDDING, LARGE, SMALL, NetShape, loss_and_accuracy, pooled_embedding,
                                   score_checkpoints, train_rounds)
 from quarry.operators.profile import top_values
@@ -272,3 +272,35 @@ def _profile_describe_sql() -> str:
 
 
 TWEET_PROFILE_DESCRIBE_SQL = _profile_describe_sql()
+
+
+_WORDS_SQL = "regexp_extract_all(text, '" + NON_SPACE_RUN + "')"
+_MEASURES_CTE = ("m AS (SELECT target, 'chars' AS measure, CAST(length(text) AS DOUBLE) AS value FROM tweets "
+                 "WHERE text IS NOT NULL "
+                 "UNION ALL SELECT target, 'words', CAST(len(" + _WORDS_SQL + ") AS DOUBLE) FROM tweets "
+                 "WHERE text IS NOT NULL "
+                 "UNION ALL SELECT target, 'mean_word_length', list_avg(list_transform(" + _WORDS_SQL
+                 + ", lambda w: length(w))) FROM tweets WHERE text IS NOT NULL)")
+
+TWEET_TEXT_PROFILE_SQL = ("WITH " + _MEASURES_CTE + """,
+r AS (SELECT target, measure, min(value) AS lo, max(value) AS hi FROM m WHERE value IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT m.target, m.measure,
+             CASE WHEN r.hi = r.lo THEN 1 ELSE least(CAST(floor((m.value - r.lo) / ((r.hi - r.lo) / 10.0)) AS INTEGER) + 1, 10) END AS bin
+      FROM m JOIN r ON m.target = r.target AND m.measure = r.measure WHERE m.value IS NOT NULL),
+c AS (SELECT target, measure, bin, count(*) AS n FROM b GROUP BY 1, 2, 3)
+SELECT r.target, r.measure, CAST(g.bin AS INTEGER) AS bin, r.lo + (r.hi - r.lo) * (g.bin - 1) / 10.0 AS bin_low,
+       r.lo + (r.hi - r.lo) * g.bin / 10.0 AS bin_high, CAST(coalesce(c.n, 0) AS BIGINT) AS texts
+FROM r, range(1, 11) g(bin)
+LEFT JOIN c ON c.target = r.target AND c.measure = r.measure AND c.bin = g.bin""")
+
+TWEET_LENGTH_DENSITY_SQL = """
+WITH v AS (SELECT target, list_avg(list_transform(""" + _WORDS_SQL + """, lambda w: length(w))) AS x FROM tweets),
+k AS (SELECT target, x FROM v WHERE x IS NOT NULL),
+s AS (SELECT target, count(*) AS n, stddev_samp(x) AS sd FROM k GROUP BY target HAVING count(*) >= 2 AND stddev_samp(x) > 0),
+span AS (SELECT min(x) AS lo, max(x) AS hi FROM k),
+g AS (SELECT p AS point, lo + (hi - lo) * p / 99.0 AS gx FROM span, range(0, 100) t(p))
+SELECT s.target, CAST(g.point AS INTEGER) AS point, g.gx AS x,
+       sum(exp(-0.5 * ((g.gx - k.x) / (s.sd * pow(s.n, -0.2))) ^ 2)) / (s.n * s.sd * pow(s.n, -0.2) * sqrt(2 * pi())) AS density
+FROM s JOIN k ON k.target = s.target, g
+GROUP BY s.target, g.point, g.gx, s.n, s.sd
+"""

@@ -16,6 +16,8 @@ SQL_CHECKED = [
     (W.tweet_vocabulary, W.TWEET_VOCABULARY_SQL),
     (W.tweet_stop_words_removed, W.TWEET_STOP_WORDS_REMOVED_SQL),
     (W.tweet_profile_describe, W.TWEET_PROFILE_DESCRIBE_SQL),
+    (W.tweet_text_profile, W.TWEET_TEXT_PROFILE_SQL),
+    (W.tweet_length_density, W.TWEET_LENGTH_DENSITY_SQL),
 ]
 
 
