@@ -76,6 +76,25 @@ def listing_feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, name string, source_column string, level string")
 
 
+def _layout_sql() -> str:
+    parts = []
+    for i, c in enumerate(CATEGORICAL):
+        text = (f"CASE WHEN {c} THEN 'True' ELSE 'False' END" if c not in TEXT_FIELDS else c)
+        parts.append(f"SELECT {i} AS ci, '{c}' AS col, {text} AS level, row_number() OVER (ORDER BY {c} NULLS LAST) AS k "
+                     f"FROM (SELECT DISTINCT {c} FROM car_listings)")
+    cats = "\nUNION ALL\n".join(parts)
+    return ("WITH l AS (" + cats + "),\n"
+            "f AS (SELECT ci, k, 'cat__' || col || '_' || coalesce(level, 'nan') AS name, col, coalesce(level, 'nan') AS level "
+            "FROM l WHERE k > 1\n"
+            "UNION ALL SELECT 100, 1, 'num__mileage', 'mileage', NULL UNION ALL SELECT 100, 2, 'num__engine_power', "
+            "'engine_power', NULL)\n"
+            "SELECT CAST(row_number() OVER (ORDER BY ci, k) - 1 AS INTEGER) AS position, name, col AS source_column, level "
+            "FROM f")
+
+
+LISTING_FEATURE_LAYOUT_SQL = _layout_sql()
+
+
 def listing_scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centre and scale (population deviation, 1 when 0) of mileage and engine power."""
     design = fit_design(load_listings(spark, tables_dir), NUMERIC, [])

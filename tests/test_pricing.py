@@ -110,3 +110,8 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
 
 def test_hourly_volume_matches_sql(spark, sf001):
     assert_matches_sql(S.request_volume_by_hour(spark, sf001), S.REQUEST_VOLUME_BY_HOUR_SQL, sf001)
+
+
+def test_layout_matches_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_matches_sql(P.listing_feature_layout(spark, d), P.LISTING_FEATURE_LAYOUT_SQL, d)

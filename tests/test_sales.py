@@ -134,3 +134,14 @@ def test_scatter_points_bounded_and_real(spark, sf001):
 def test_outlier_trim_matches_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_matches_sql(S.sales_outlier_trim(spark, d), S.SALES_OUTLIER_TRIM_SQL, d)
+
+
+def test_column_profile_matches_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_matches_sql(S.sales_column_profile(spark, d), S.SALES_COLUMN_PROFILE_SQL, d)
+
+
+def test_table_shapes_match_sql(spark, sf001):
+    from quarry.plans import inventory
+
+    assert_matches_sql(inventory.table_shapes(spark, sf001), inventory.TABLE_SHAPES_SQL, sf001)
