@@ -255,7 +255,7 @@ def conform_requests(requests: DataFrame) -> DataFrame:
     problems = F.filter(F.array(*[F.when(F.col(f"_s_{f}").isin("null_field", "bad_type"),
                                          F.struct(F.col(f"_s_{f}").alias("reason"), F.lit(f).alias("field")))
                                   for f in FIELDS]), lambda x: x.isNotNull())
-    judged = staged.withColumn("_problems", problems).withColumn(
+    checked = staged.withColumn("_problems", problems).withColumn(
         "valid", F.col("_object") & (F.size("_problems") == 0))
     first = F.get(F.col("_problems"), 0)
     row = F.struct(
@@ -266,7 +266,7 @@ def conform_requests(requests: DataFrame) -> DataFrame:
     # Emitting the row through a generator stops the optimizer from copying the
     # parsing expressions into later filters and projections: each body is
     # parsed once.
-    return judged.select(F.inline(F.array(row)))
+    return checked.select(F.inline(F.array(row)))
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
