@@ -154,7 +154,11 @@ def tweet_lemmas(spark: SparkSession, tables_dir: str, stop_words=ENGLISH_STOP_W
 # ---------------------------------------------------------------- classifiers
 
 class TextStudy:
-    """Cleaned texts split 70/30 by id; vocabulary, padding and both networks fitted on training rows."""
+    """Cleaned texts split 70/30 by id; vocabulary and both networks fitted on training rows.
+
+    Texts are encoded with the training vocabulary and zero-padded to the
+    longest encoded text, so no text is cut.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, seed: int = 0, rounds: int = 5, epochs: int = 2,
                  models: tuple[str, ...] = ("small", "large")):
@@ -163,11 +167,10 @@ class TextStudy:
         train_texts = texts.filter(F.col("split") == "train")
         self.mapping = vocabulary_map(fit_vocabulary(train_texts, "id", "clean_text", NUM_WORDS))
         self.vocab_size = len(self.mapping) + 1
-        length = train_texts.withColumn("_n", F.size(encode_ids("clean_text", self.mapping))).agg(
-            F.max("_n")).first()[0] or 1
-        enc, self.length = encode(texts, self.mapping, max(length, 1))
-        # Texts longer than the training maximum keep their first ids; padding fills the rest.
-        enc = enc.withColumn("ids", F.slice("ids", 1, self.length))
+        # Padding width: the longest encoded text of the study, so every text is kept whole.
+        enc, self.length = encode(texts, self.mapping)
+        if self.length == 0:
+            enc, self.length = encode(texts, self.mapping, 1)
         # Spread rows over task slots, each slot training on its own share of at least
         # ROWS_PER_WORKER rows: smaller shards make averaged local training underfit.
         rows = texts.filter(F.col("split") == "train").count()
