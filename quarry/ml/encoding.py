@@ -26,7 +26,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,10 +105,18 @@ def fit_design(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     for i, c in enumerate(numeric):
         x = F.col(f"`{c}`").cast("double")
         aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"), F.count(x).alias(f"n{i}")]
-    for j, c in enumerate(categorical):
-        col = F.col(f"`{c}`")
-        aggs += [F.collect_set(col).alias(f"l{j}"), F.max(col.isNull().cast("int")).alias(f"z{j}")]
-    row = df.agg(*aggs).first()
+    row = df.agg(*aggs).first() if aggs else None
+    found: dict[str, list] = {c: [] for c in categorical}
+    if categorical:
+        # Distinct levels are found by a distributed aggregation; at most
+        # max_levels + 1 of them per column ever reach the driver.
+        long = df.select(F.explode(F.array(*[F.struct(F.lit(j).alias("j"), F.col(f"`{c}`").cast("string").alias("v"),
+                                                      F.col(f"`{c}`").isNull().alias("z"))
+                                             for j, c in enumerate(categorical)])).alias("e")).select("e.*")
+        distinct = long.distinct()
+        ranked = distinct.withColumn("_n", F.row_number().over(Window.partitionBy("j").orderBy("v")))
+        for r in ranked.filter(F.col("_n") <= max_levels + 1).collect():
+            found[categorical[r["j"]]].append(None if r["z"] else r["v"])
     nums = []
     for i, c in enumerate(numeric):
         scale = row[f"s{i}"]
@@ -116,19 +124,31 @@ def fit_design(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
                      "scale": float(scale) if scale not in (None, 0.0) else 1.0, "rows": int(row[f"n{i}"])})
     cats = []
     types = {f.name: f.dataType for f in df.schema.fields}
-    for j, c in enumerate(categorical):
+    for c in categorical:
         kind = _kind(types[c])
-        levels = list(row[f"l{j}"] or [])
-        if len(levels) > max_levels:
+        values = found[c]
+        if len(values) > max_levels:
             raise ValueError(f"column {c} has more than {max_levels} levels")
+        levels = [_typed_level(v, types[c]) for v in values if v is not None]
         if kind == "text":
             levels.sort(key=_code_point_key)
         else:
             levels.sort()
-        if row[f"z{j}"]:
+        if any(v is None for v in values):
             levels.append(None)
         cats.append({"column": c, "kind": kind, "levels": levels})
-    return Design(nums, cats, numeric_first, {name: row[f"x_{name}"] for name in extras})
+    return Design(nums, cats, numeric_first, {name: row[f"x_{name}"] for name in extras} if row else {})
+
+
+def _typed_level(text: str, dtype: T.DataType):
+    """A level read back as text, in its column's Python type."""
+    if isinstance(dtype, T.BooleanType):
+        return text == "true"
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return int(text)
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return float(text)
+    return text
 
 
 def layout_rows(design: Design) -> list[tuple[int, str, str, str | None]]:

@@ -20,7 +20,8 @@ from quarry.operators.sampling import hash_index, split_label
 from quarry.operators.stats import equal_width_histogram, gaussian_density, shares
 from quarry.operators.text import (ENGLISH_STOP_WORDS, drop_listed, encode_ids, fit_vocabulary, lemma_lexicon,
                                    lemmatize, pad_right, remove_stop_words, token_occurrences, vocabulary_map)
-from quarry.sources.tables import read_table
+from quarry.session import run_dir
+from quarry.sources.tables import read_table, write_parquet
 
 NUM_WORDS = 1000
 ROWS_PER_WORKER = 3000
@@ -230,9 +231,9 @@ def tweet_pooled_embedding(spark: SparkSession, tables_dir: str, seed: int = 0)
     study = TextStudy(spark, tables_dir, seed, models=("small",))
     final = study.checkpoints["small"][-1].weights
     out = pooled_embedding(study.data, study.shapes["small"], final)
-    rows = out.collect()
+    path = write_parquet(out, f"{run_dir(spark, 'tweet_pooled_embedding')}/embeddings")
     study.release()
-    return spark.createDataFrame(rows, "id bigint, embedding array<double>")
+    return spark.read.parquet(path)
 
 
 _CLEAN_SQL = ("CASE WHEN strpos(c, 'http') > 0 THEN substr(c, 1, strpos(c, 'http') - 1) ELSE c END")
