@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.scalar import label_threshold, nan_to_null, round_even
-from quarry.operators.stats import exact_quantile_value, fixed_width_bins, shares
+from quarry.operators.stats import exact_quantile_value, exact_quantiles, fixed_width_bins, quantile_columns, shares
 from quarry.session import run_dir
 from quarry.sources.tables import read_table, write_parquet
 
@@ -431,6 +431,36 @@ def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_delay_quantiles_of(load_rentals(spark, tables_dir))
 
 
+def delay_quartiles_exact_of(rentals: DataFrame, qs: tuple[float, ...] = APPROX_QUANTILES) -> DataFrame:
+    """Exact, linearly interpolated delay quantiles per check-in type.
+
+    Uses the bracketed exact quantile: a sketch narrows each rank to a small
+    value range and only that range is gathered, so no task holds a type's
+    delays whole.
+    """
+    names = quantile_columns(qs)
+    q = exact_quantiles(rentals.filter(F.col(DELAY).isNotNull()), DELAY, qs, keys=["checkin_type"])
+    pairs = F.array(*[F.struct(F.lit(x).alias("q"), F.col(names[x]).alias("delay")) for x in qs])
+    return q.select("checkin_type", F.col("n").alias("rentals"), F.explode(pairs).alias("p")).select(
+        "checkin_type", "p.q", "rentals", "p.delay")
+
+
+def delay_quartiles_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles and 90th percentile of checkout delay per check-in type (NaN read as missing)."""
+    return delay_quartiles_exact_of(load_rentals(spark, tables_dir))
+
+
+DELAY_QUARTILES_EXACT_SQL = """
+WITH r AS (SELECT checkin_type, delay_at_checkout_in_minutes AS d FROM rentals
+           WHERE delay_at_checkout_in_minutes IS NOT NULL AND NOT isnan(delay_at_checkout_in_minutes))
+SELECT checkin_type, q, CAST(count(*) AS BIGINT) AS rentals,
+       CASE q WHEN 0.25 THEN quantile_cont(d, 0.25) WHEN 0.5 THEN quantile_cont(d, 0.5)
+              WHEN 0.75 THEN quantile_cont(d, 0.75) ELSE quantile_cont(d, 0.9) END AS delay
+FROM r, (SELECT CAST(unnest([0.25, 0.5, 0.75, 0.9]) AS DOUBLE) AS q) qs
+GROUP BY checkin_type, q
+"""
+
+
 # ---------------------------------------------------------------- export checks
 
 EXPORT_CHECKS = ("checkin_type", "state", "nan_delay", "dangling_previous", "previous_not_ended",

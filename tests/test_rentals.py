@@ -16,6 +16,7 @@ SQL_CHECKED = [
     (R.car_delay_profile, R.CAR_DELAY_PROFILE_SQL),
     (R.rental_export_checks, R.RENTAL_EXPORT_CHECKS_SQL),
     (R.rental_chain_pairs, R.RENTAL_CHAIN_PAIRS_SQL),
+    (R.delay_quartiles_exact, R.DELAY_QUARTILES_EXACT_SQL),
 ]
 
 
