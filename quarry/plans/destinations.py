@@ -188,13 +188,15 @@ def hotel_records_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     linked = cards.filter(F.col("url").isNotNull()).withColumn("_rn", F.row_number().over(by_loc_url)).filter(
         F.col("_rn") == 1).drop("_rn")
     unlinked = cards.filter(F.col("url").isNull())
-    kept = linked.unionByName(unlinked)
     detail = load(spark, tables_dir, "hotel_pages")
     latest = latest_per_key(detail.select("page_id", "url", "fetched_at", "html"), ["url"],
                             [F.col("fetched_at"), F.col("page_id")])
     coords = hotel_coordinates_of(latest).select("url", "lat", "lon")
-    out = kept.join(coords, "url", "left")
-    return out.select("location", "name", "url", "score", "description", "lat", "lon")
+    cols = ["location", "name", "url", "score", "description"]
+    located = linked.select(*cols).join(coords, "url", "left")
+    # Cards without a link have no detail page: they skip the join.
+    bare = unlinked.select(*cols, F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"))
+    return located.select(*cols, "lat", "lon").unionByName(bare)
 
 
 def hotel_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -314,8 +314,15 @@ def threshold_impact_scan_of(rentals: DataFrame, step: int = 30, top: int = 720)
     """
     thresholds = list(range(0, top + 1, step))
     prev = rentals.select(F.col("rental_id").alias("_pid"), F.col(DELAY).alias("previous_delay"))
-    tagged = rentals.join(prev, rentals[PREVIOUS] == prev["_pid"], "left").select(
-        "checkin_type", "state", F.col(GAP).alias("gap"), "previous_delay", F.col("_pid").isNotNull().alias("paired"))
+    cols = ["checkin_type", "state", F.col(GAP).alias("gap")]
+    # Rentals without a previous id cannot match: they skip the join instead of
+    # all hashing to the partition of the null key.
+    chained = rentals.filter(F.col(PREVIOUS).isNotNull())
+    joined = chained.join(prev, chained[PREVIOUS] == prev["_pid"], "left").select(
+        *cols, "previous_delay", F.col("_pid").isNotNull().alias("paired"))
+    alone = rentals.filter(F.col(PREVIOUS).isNull()).select(
+        *cols, F.lit(None).cast("double").alias("previous_delay"), F.lit(False).alias("paired"))
+    tagged = joined.unionByName(alone)
     ended = F.col("paired") & (F.col("state") == "ended")
     late_cancel = F.col("paired") & (F.col("state") == "canceled") & (F.col("previous_delay") > 0)
     aggs = [F.grouping("checkin_type").alias("_g"), F.count_if(ended).alias("ended_chained"),
@@ -474,7 +481,11 @@ def export_failures(raw: DataFrame) -> DataFrame:
     a left join on the unique rental_id.
     """
     prev = raw.select(F.col("rental_id").alias("_pid"), F.col("state").alias("_pstate"))
-    j = raw.join(prev, raw[PREVIOUS] == prev["_pid"], "left")
+    linked = raw.filter(F.col(PREVIOUS).isNotNull())
+    # Rentals without a previous id skip the join (no null-key partition).
+    j = linked.join(prev, linked[PREVIOUS] == prev["_pid"], "left").unionByName(
+        raw.filter(F.col(PREVIOUS).isNull()).select(*raw.columns, F.lit(None).cast("bigint").alias("_pid"),
+                                                     F.lit(None).cast("string").alias("_pstate")))
     gap, pid = F.col(GAP), F.col(PREVIOUS)
     checks = [
         ("checkin_type", ~F.coalesce(F.col("checkin_type").isin("mobile", "connect"), F.lit(False))),
