@@ -118,18 +118,25 @@ class FirstAttributeParser(HTMLParser):
 
 
 def extract_cards(df: DataFrame, key: str, html: str, base_url: str, card_class: str,
-                  fields: dict[str, tuple[str | None, str, str | None]], link_field: str | None = None) -> DataFrame:
+                  fields: dict[str, tuple[str | None, str, str | None]], link_field: str | None = None,
+                  carry: Sequence[str] = ()) -> DataFrame:
     """One row per card of each page: ``key``, 0-based ``position``, the fields, and ``url``.
 
     ``url`` is ``link_field`` resolved against the page's ``base_url`` by
     standard URL resolution (absolute links unchanged, query strings kept).
+    ``carry`` names string columns of the page copied onto each of its cards
+    (so no join back to the pages is needed).
     """
     names = list(fields)
+    carry = [c for c in carry if c not in (key, html)]
 
     def parse(batches):
         for pdf in batches:
             out = []
-            for k, page, base in zip(pdf[key], pdf[html], pdf[base_url], strict=True):
+            extra = [pdf[c] for c in carry]
+            for row in zip(pdf[key], pdf[html], pdf[base_url], *extra, strict=True):
+                k, page, base = row[:3]
+                copied = dict(zip(carry, row[3:], strict=True))
                 p = CardParser(card_class, fields)
                 try:
                     p.feed(page or "")
@@ -139,11 +146,13 @@ def extract_cards(df: DataFrame, key: str, html: str, base_url: str, card_class:
                 for i, card in enumerate(p.cards):
                     link = card.get(link_field) if link_field else None
                     url = urljoin(base, link) if link is not None and base is not None else None
-                    out.append({key: k, "position": i, **card, "url": url})
-            yield pd.DataFrame(out, columns=[key, "position", *names, "url"])
+                    out.append({key: k, "position": i, **copied, **card, "url": url})
+            yield pd.DataFrame(out, columns=[key, "position", *carry, *names, "url"])
 
-    schema = f"{key} bigint, position int, " + ", ".join(f"{n} string" for n in names) + ", url string"
-    return df.select(key, html, base_url).mapInPandas(parse, schema)
+    schema = (f"{key} bigint, position int, " + "".join(f"{c} string, " for c in carry)
+              + ", ".join(f"{n} string" for n in names) + ", url string")
+    source_cols = list(dict.fromkeys([key, html, base_url, *carry]))
+    return df.select(*source_cols).mapInPandas(parse, schema)
 
 
 def first_attribute(df: DataFrame, key: str, html: str, attr: str, out: str) -> DataFrame:

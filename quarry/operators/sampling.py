@@ -60,10 +60,28 @@ def assign_folds(df: DataFrame, seed: int, cols: Sequence[str], folds: int = 10,
 
 
 def seeded_top_k(df: DataFrame, group: str, k: int, seed: int, cols: Sequence[str]) -> DataFrame:
-    """At most ``k`` rows per ``group``, the first ``k`` of a seeded order that ignores partitioning.
+    """At most ``k`` rows per ``group``: the ``k`` smallest seeded hashes, whatever the partitioning.
 
-    A row_number filter over a window lets Spark keep only the top ``k`` per
-    group on the map side before the shuffle, so no task sees a whole group.
+    Only rows whose hash lies below a per-group threshold, sized to leave
+    k + 10 sqrt(k) + 20 expected candidates, are ranked; the k smallest
+    hashes of a group are always among them unless the group falls short,
+    and a group that falls short is ranked again without a threshold.  So
+    no task ranks more than about k rows of a group, and the result is exact.
     """
-    order = Window.partitionBy(group).orderBy(seeded_hash(seed, [group, *cols]), *cols)
-    return df.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= k).drop("_rn")
+    h = seeded_hash(seed, [group, *cols])
+    hashed = df.withColumn("_h", h)
+    # (h + 2^63) / 2^64 maps the signed hash monotonically onto [0, 1).
+    unit = (F.col("_h").cast("double") + F.lit(9.223372036854775808e18)) / F.lit(1.8446744073709552e19)
+    sizes = hashed.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    margin = k + 10.0 * k ** 0.5 + 20.0
+    keep = F.least(F.lit(1.0), F.lit(margin) / F.col("_n"))
+    cand = hashed.join(sizes, group).filter(unit < keep)
+    order = Window.partitionBy(group).orderBy("_h", *cols)
+    ranked = cand.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= k)
+    got = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_got")).join(sizes, group)
+    short = [r[group] for r in got.filter(F.col("_got") < F.least(F.col("_n"), F.lit(k))).select(group).collect()]
+    if short:
+        redo = hashed.filter(F.col(group).isin(short)).withColumn("_rn", F.row_number().over(order)).filter(
+            F.col("_rn") <= k)
+        ranked = ranked.filter(~F.col(group).isin(short)).drop("_n").unionByName(redo)
+    return ranked.drop("_rn", "_h", "_n")

@@ -148,12 +148,13 @@ FROM f, range(1, 8) t(d) WHERE rn = 1
 
 # ---------------------------------------------------------------- pages
 
-def hotel_cards_of(pages: DataFrame) -> DataFrame:
-    cards = extract_cards(pages, "page_id", "html", "url", "sr-card", CARD_FIELDS, link_field="href")
-    meta = pages.select("page_id", "location")
-    return cards.join(meta, "page_id").select(
-        "page_id", "position", "location", "name", "href", "url", "score_text",
-        parse_decimal("score_text").alias("score"), "description")
+def hotel_cards_of(pages: DataFrame, with_page_url: bool = False) -> DataFrame:
+    src = pages.withColumn("page_url", F.col("url"))
+    cards = extract_cards(src, "page_id", "html", "url", "sr-card", CARD_FIELDS, link_field="href",
+                          carry=["location", "page_url"])
+    extra = ["page_url"] if with_page_url else []
+    return cards.select("page_id", "position", "location", "name", "href", "url", "score_text",
+                        parse_decimal("score_text").alias("score"), "description", *extra)
 
 
 def hotel_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +184,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def hotel_records_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hotel card once per (location, url), with its detail page's coordinates."""
     pages = distinct_pages(load(spark, tables_dir, "search_pages"))
-    cards = hotel_cards_of(pages).join(pages.select("page_id", F.col("url").alias("page_url")), "page_id")
+    cards = hotel_cards_of(pages, with_page_url=True)
     by_loc_url = Window.partitionBy("location", "url").orderBy("page_url", "position")
     linked = cards.filter(F.col("url").isNotNull()).withColumn("_rn", F.row_number().over(by_loc_url)).filter(
         F.col("_rn") == 1).drop("_rn")
