@@ -1,18 +1,17 @@
 """Price requests as a stream: exactly-once pricing and hourly volumes.
 
 Requests are read with Structured Streaming from the request table's files.
-A retried request repeats its row, and arrivals may be late by days, so no
-watermark is used (it would drop late requests) and no unbounded keyed state
-is kept.  Instead every micro-batch:
-
-1. keeps each request's first arrival within the batch (smallest received_at);
-2. drops requests already present in the sink (an anti-join on request_id
-   against the sink's earlier batches);
-3. writes its rows to ``<sink>/batch_id=<id>``, replacing that folder.
-
-Step 3 makes a replayed batch (after a failure between writing and the
-checkpoint commit) rewrite the same rows, and step 2 makes a retry in a later
-batch a no-op, so the sink holds each request exactly once across restarts.
+A retried request repeats its row exactly, and arrivals may be late by days,
+so no watermark is used (it would drop late requests).  Duplicates are
+removed by Spark's streaming ``dropDuplicates`` on request_id: the ids seen
+so far live in the query's state store, partitioned by key across the
+executors and saved with the checkpoint, so each micro-batch only probes its
+own keys.  (For very large id sets use the RocksDB state store provider,
+which ``quarry.session.build_session`` sets.)
+
+Each micro-batch's output replaces the folder ``<sink>/batch_id=<id>``, so a
+batch replayed after a failure rewrites the same rows: the sink holds each
+request exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -27,27 +26,21 @@ from quarry.plans import pricing
 from quarry.session import run_dir
 
 
-def _sink_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
-
-
-def first_arrivals(batch: DataFrame, key: str, arrival: str) -> DataFrame:
-    """Each key's earliest row of the batch (retries are copies apart from arrival time)."""
-    return batch.groupBy(key).agg(F.min_by(F.struct(*batch.columns), F.col(arrival)).alias("r")).select("r.*")
+def request_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files: int | None = None
+                   ) -> DataFrame:
+    """The request files of ``folder`` matching ``glob`` as a stream, oldest files first, retries removed."""
+    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    reader = spark.readStream.option("pathGlobFilter", glob).schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder).dropDuplicates(["request_id"])
 
 
-def upsert_new_keys(spark: SparkSession, sink: str, key: str,
-                    transform: Callable[[DataFrame], DataFrame], arrival: str):
-    """A foreachBatch function appending the batch's new keys to ``sink`` idempotently."""
+def write_each_batch(sink: str, transform: Callable[[DataFrame], DataFrame]):
+    """A foreachBatch function writing each batch's rows to its own replaceable folder."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch, key, arrival)
-        if _sink_exists(spark, sink):
-            seen = spark.read.parquet(sink).filter(F.col("batch_id") < batch_id).select(key)
-            fresh = fresh.join(seen, key, "left_anti")
-        transform(fresh).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        transform(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     return handle
 
@@ -55,18 +48,9 @@ def upsert_new_keys(spark: SparkSession, sink: str, key: str,
 def run_request_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str,
                        transform: Callable[[DataFrame], DataFrame], glob: str = "*.parquet",
                        max_files: int | None = None) -> None:
-    """Process all available request files of ``folder`` matching ``glob`` once, then stop.
-
-    Files are taken oldest first (``maxFilesPerTrigger`` bounds a batch);
-    the checkpoint makes a rerun resume after the last committed batch.
-    """
-    reader = spark.readStream.option("pathGlobFilter", glob)
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = reader.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(folder)
-    query = (stream.writeStream.foreachBatch(upsert_new_keys(spark, sink, "request_id", transform, "received_at"))
+    """Process all available request files once, then stop; a rerun resumes from ``checkpoint``."""
+    stream = request_stream(spark, folder, glob, max_files)
+    query = (stream.writeStream.foreachBatch(write_each_batch(sink, transform))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -103,29 +87,37 @@ def price_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sink(spark, f"{work}/sink")
 
 
-def arrival_record(batch: DataFrame) -> DataFrame:
-    return batch.select("request_id", "sent_at", F.col("received_at").alias("first_received_at"))
-
-
-def hourly_volume(arrivals: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+def hourly_volume(requests: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Requests per sending hour and how many first arrived more than an hour after sending."""
     hour = F.date_trunc("hour", "sent_at")
-    late = (F.unix_micros("first_received_at") - F.unix_micros("sent_at")) > F.lit(late_after_seconds * 1_000_000)
-    return arrivals.groupBy(hour.alias("hour_start")).agg(
+    late = (F.unix_micros("received_at") - F.unix_micros("sent_at")) > F.lit(late_after_seconds * 1_000_000)
+    return requests.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(late).alias("late_requests"))
 
 
-def request_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests per hour of sending time over the request stream, late arrivals included.
+def run_hourly_volume(spark: SparkSession, folder: str, table: str, checkpoint: str, glob: str = "*.parquet",
+                      max_files: int | None = None) -> None:
+    """Maintain the hourly volume table from the request stream (complete result rewritten per batch).
 
-    The stream records each request's first arrival exactly once (see the
-    module notes); the hourly counts are an aggregation over that record, so
-    a restart never double counts and no arrival is dropped for lateness.
+    The aggregation state holds one row per hour, so it grows with the time
+    span only; the state store restores it on restart, so nothing is counted
+    twice.
     """
+    counts = hourly_volume(request_stream(spark, folder, glob, max_files))
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(table)
+
+    query = (counts.writeStream.outputMode("complete").foreachBatch(replace)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def request_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per hour of sending time over the request stream, late arrivals included."""
     work = run_dir(spark, "request_volume_by_hour")
-    run_request_stream(spark, tables_dir, f"{work}/arrivals", f"{work}/checkpoint", arrival_record,
-                       glob="price_requests.parquet")
-    return hourly_volume(read_sink(spark, f"{work}/arrivals"))
+    run_hourly_volume(spark, tables_dir, f"{work}/hourly", f"{work}/checkpoint", glob="price_requests.parquet")
+    return spark.read.parquet(f"{work}/hourly")
 
 
 REQUEST_VOLUME_BY_HOUR_SQL = """

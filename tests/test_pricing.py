@@ -115,3 +115,25 @@ def test_hourly_volume_matches_sql(spark, sf001):
 def test_layout_matches_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_matches_sql(P.listing_feature_layout(spark, d), P.LISTING_FEATURE_LAYOUT_SQL, d)
+
+
+def test_hourly_volume_restart_counts_once(spark, sf001, tmp_path):
+    requests = P.load_requests(spark, sf001)
+    months = sorted(r[0] for r in requests.select(F.date_format("received_at", "yyyy-MM").alias("m"))
+                    .distinct().collect())[:4]
+    staged, table, ck = str(tmp_path / "in"), str(tmp_path / "hourly"), str(tmp_path / "ck")
+    for i, m in enumerate(months):
+        part = requests.filter(F.date_format("received_at", "yyyy-MM") == m)
+        part.coalesce(1).write.mode("append").parquet(staged)
+        if i in (1, 3):
+            S.run_hourly_volume(spark, staged, table, ck, max_files=1)
+    S.run_hourly_volume(spark, staged, table, ck, max_files=1)
+    got = {r["hour_start"]: (r["requests"], r["late_requests"]) for r in spark.read.parquet(table).collect()}
+    pdf = spark.read.parquet(staged).dropDuplicates(["request_id"]).toPandas()
+    pdf["hour"] = pdf["sent_at"].dt.floor("h")
+    late = (pdf["received_at"] - pdf["sent_at"]).dt.total_seconds() > 3600
+    expected = {}
+    for hour, is_late in zip(pdf["hour"], late, strict=True):
+        n, k = expected.get(hour, (0, 0))
+        expected[hour] = (n + 1, k + int(is_late))
+    assert sorted(got.values()) == sorted(expected.values()) and len(got) == len(expected)
