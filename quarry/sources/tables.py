@@ -46,7 +46,11 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 
 def write_json_feed(df: DataFrame, path: str) -> str:
-    """Replace the previous record feed at ``path`` with ``df`` as JSON Lines."""
+    """Replace the previous record feed at ``path`` with ``df`` as JSON Lines.
+
+    Replacing is the point of a feed, so an existing feed at ``path`` is
+    overwritten; the jobs of this package write feeds into their own run folders.
+    """
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
     return path
 
@@ -62,9 +66,9 @@ def flatten_lists_to_json(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """UTF-8 CSV with a header, list cells written as JSON text."""
-    (flatten_lists_to_json(df).write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """UTF-8 CSV with a header, list cells written as JSON text; by default fails if ``path`` exists."""
+    (flatten_lists_to_json(df).write.mode(mode).option("header", True).option("encoding", "UTF-8")
      .csv(path))
     return path
 
@@ -75,7 +79,8 @@ def write_table(df: DataFrame, table: str, location: str, mode: str = "errorifex
     return table
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Parquet at ``path``; by default fails if it exists."""
     df.write.mode(mode).parquet(path)
     return path
 
