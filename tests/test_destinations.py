@@ -139,3 +139,18 @@ def test_rankings_follow_their_rules(spark, sf001):
                                                        ascending=[False, True, True]).head(20)
     got_h = [r["url"] for r in sorted(D.top_hotels_in_top_destinations(spark, sf001).collect(), key=lambda r: r["rank"])]
     assert got_h == best["url"].tolist()
+
+
+def test_forecast_upsert_resumes_after_a_stop(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    replies = D.load(spark, sf001, "api_responses")
+    days = sorted(r[0] for r in replies.select(F.to_date("fetched_at")).distinct().collect())
+    cut = days[len(days) // 2]
+    table = str(tmp_path / "t")
+    D.refresh_forecast_table(spark, replies.filter(F.to_date("fetched_at") <= cut), table, days_per_batch=1)
+    resumed = sorted(D.refresh_forecast_table(spark, replies, table, days_per_batch=1).collect())
+    direct = sorted(D.city_forecasts(replies).select(*D.FORECAST_TABLE_COLUMNS).collect())
+    assert resumed == direct
+    versions = spark.read.parquet(f"{table}/log").count()
+    assert versions == len(days)
