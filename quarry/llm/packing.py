@@ -9,7 +9,6 @@ from heapq import heappop, heappush
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.llm.tokens import encoder
 from quarry.llm.words import text_slices
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _GROUP_DOCS = 20_000
 
 
@@ -25,8 +24,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int, i
                text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """Encode every whole text, end it with ``end_id``, and cut what is longer than ``length`` into pieces.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, on request, ``ids``: the piece's ids as
-    little-endian unsigned 32-bit integers.  A null text is empty: a piece with the end id alone.
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (of the ids as little-endian unsigned 32-bit
+    integers) and, on request, ``ids``: little-endian unsigned integers of 16 bits if the tokenizer's vocabulary fits in
+    them, else of 32.  A null text is empty: a piece with the end id alone.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +46,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int, i
                 out = {"doc_id": part.column("id").take(pa.array(doc)), "piece": piece.astype(np.int32), "start": start,
                        "length": size, "ids_crc32": np.array([zlib.crc32(x) for x in rows], np.int64)}
                 if with_ids:
-                    out["ids"] = pa.array([bytes(x) for x in rows], pa.binary())
+                    out["ids"] = pa.array([np.frombuffer(x, "<u4").astype(encode.id_type).tobytes() for x in rows], pa.binary())
                 yield pa.record_batch(out)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
@@ -63,22 +63,22 @@ def pack_pieces(pieces: DataFrame, length: int, groups: int) -> DataFrame:
     are packed as often as they occur.  An empty table gives an empty result.
     """
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
-        sizes = group["length"].to_numpy()
-        bins = fill_bins(sizes.tolist(), length)
-        order = np.argsort(bins, kind="stable")
-        ends = np.cumsum(sizes[order])
+    def pack(group: pa.Table) -> pa.Table:
+        doc, piece, sizes = (np.asarray(group[c]) for c in ("doc_id", "piece", "length"))
+        order = np.lexsort((piece, doc, -sizes))
+        bins = np.empty(len(order), np.int64)
+        bins[order] = fill_bins(sizes[order].tolist(), length)
+        order = order[np.argsort(bins[order], kind="stable")]
+        before = np.cumsum(sizes[order]) - sizes[order]
         first = np.flatnonzero(np.diff(bins[order], prepend=-1))
-        base = np.repeat((ends - sizes[order])[first], np.diff(np.append(first, len(order))))
         offset = np.empty(len(order), np.int64)
-        offset[order] = ends - sizes[order] - base
-        return group.assign(sequence_id=group["bin_group"].astype(np.int64) * 2**32 + bins, offset=offset)[columns]
+        offset[order] = before - np.repeat(before[first], np.diff(np.append(first, len(order))))
+        sequence = (np.asarray(group["bin_group"]) << 32) + bins
+        return group.drop_columns(["bin_group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    columns = [*pieces.columns, "sequence_id", "offset"]
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
-    grouped = pieces.withColumn("bin_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return grouped.groupBy("bin_group").applyInPandas(pack, schema)
+    grouped = pieces.withColumn("bin_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("long"))
+    return grouped.groupBy("bin_group").applyInArrow(pack, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 2048, id_column: str = "doc_id",

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 # Letters whose lower case is one letter and whose composed form is their only one.
 _LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_MOST_KNOWN = 600_000  # bounds the memory of a worker; forgotten words are encoded again
 _LATIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ.,"
 
 
@@ -33,7 +36,7 @@ class Encoder:
         self.id_type = np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32
         visible = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._visible = str.maketrans({c: visible.pre_tokenize_str(c)[0][0] for c in _LATIN})
-        self._known: dict[str, list[int]] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the offsets of each text in it; a null text is empty."""
@@ -42,28 +45,48 @@ class Encoder:
             return _joined([x.ids for x in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)])
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        flat, offsets = _joined([self._word(word) for word in coded.dictionary.to_pylist()])
-        codes = np.asarray(coded.indices)
-        sizes = np.diff(offsets)[codes]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = flat[np.repeat(offsets[codes] - ends[:-1], sizes) + np.arange(ends[-1])]
-        bounds = np.asarray(words.offsets, np.int64)
-        return ids, ends[bounds - bounds[0]]
-
-    def _word(self, word: str) -> list[int]:
+        place = self._places(coded.dictionary.to_pylist())[np.asarray(coded.indices)]
+        known, bounds = np.array(self._ids), np.array(self._ends)
+        sizes = (bounds[place + 1] - bounds[place])
+        ends = np.zeros(len(sizes) + 1, np.int32)
+        np.cumsum(sizes, out=ends[1:])
+        at = np.repeat(bounds[place] - ends[:-1], sizes)
+        at += np.arange(ends[-1], dtype=np.int32)
+        texts_end = np.asarray(words.offsets, np.int64)
+        return known[at], ends[texts_end - texts_end[0]].astype(np.int64)
+
+    def _forget(self) -> None:
+        """Start with no known words: their places, all their ids in a row, and where each word's ids end."""
+        self._known: dict[str, int] = {}
+        self._ids, self._ends = array("I"), array("i", [0])
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Places of the words among the known ones, encoding those that are new."""
+        if len(self._known) + len(words) > _MOST_KNOWN:
+            self._forget()
+        places = np.fromiter(map(self._known.get, words, repeat(-1)), np.int32, len(words))
+        for i in np.flatnonzero(places < 0).tolist():
+            places[i] = self._learn(words[i])
+        return places
+
+    def _learn(self, word: str) -> int:
         latin = _LATIN_WORD.fullmatch(word)
         if not latin:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        return self._letters(latin[1].lower()) + self._letters(latin[2]) if latin[2] else self._letters(latin[1].lower())
-
-    def _letters(self, letters: str) -> list[int]:
-        """Ids of a run of lower-case letters or of one mark, which the tokenizer's model takes as it is."""
-        ids = self._known.get(letters)
-        if ids is None:
-            if len(self._known) >= 400_000:  # bounds the memory of a worker; a forgotten word is encoded again
-                self._known.clear()
-            ids = self._known[letters] = [x.id for x in self.tokenizer.model.tokenize(letters.translate(self._visible))]
-        return ids
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif latin[2] and latin[1] or not latin[1].islower():
+            ids = self._known_ids(latin[1].lower()) + (self._known_ids(latin[2]) if latin[2] else array("I"))
+        else:
+            ids = [x.id for x in self.tokenizer.model.tokenize(word.translate(self._visible))]
+        self._ids.extend(ids)
+        self._ends.append(len(self._ids))
+        place = self._known[word] = len(self._ends) - 2
+        return place
+
+    def _known_ids(self, part: str) -> array:
+        place = self._known.get(part)
+        if place is None:
+            place = self._learn(part)
+        return self._ids[self._ends[place]:self._ends[place + 1]]
 
 
 def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
