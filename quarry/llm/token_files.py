@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quarry.llm.tokens import encoder
 from quarry.llm.words import text_slices
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 # Letters whose lower case is one letter and whose composed form is their only one.
 _LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-_MOST_KNOWN = 600_000  # bounds the memory of a worker; forgotten words are encoded again
+_MOST_KNOWN = 300_000  # bounds the memory of a worker; forgotten words are encoded again
 _LATIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ.,"
 
 
@@ -29,9 +29,8 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        with open(tokenizer_file, encoding="utf-8") as file:
-            config = json.load(file)
-        steps = (config.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+        before = self.tokenizer.pre_tokenizer
+        steps = (json.loads(before.__getstate__()) if before else {}).get("pretokenizers") or [{}]
         self.by_word = steps[0].get("behavior") == "Removed" and r"[^\s" in (steps[0].get("pattern") or {}).get("Regex", "")
         self.id_type = np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32
         visible = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
