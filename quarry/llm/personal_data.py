@@ -15,7 +15,7 @@ from quarry.session import run_dir
 
 KINDS = ("email", "ip", "card", "phone")
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _FILTER_BITS = 24
 _CUE_REACH = 200  # characters before a mention in which its cue words must begin
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")

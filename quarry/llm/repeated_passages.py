@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.llm.words import Words, find_words, mixed, range_hashes, text_slices, word_hashes
 from quarry.session import run_dir
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = (4 << 20) - 1
 _BUCKET_BYTES = 16 << 20  # text whose windows share a bucket
 _SECOND_HASH = 0x5851F42D4C957F2D
 

@@ -8,7 +8,6 @@ so no Python string is made per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -66,15 +65,17 @@ def find_words(texts: pa.Array) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+_POWERS = [np.ones(1, np.uint64)] * 2  # grows to the longest run of values met
+
+
+def _powers(size: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""
-    both = []
-    for base in (_BASE, pow(_BASE, -1, 2**64)):
-        row = np.full(size, base, np.uint64)
-        row[0] = 1
-        both.append(np.multiply.accumulate(row))
-    return both[0], both[1]
+    if len(_POWERS[0]) < size:
+        for place, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
+            row = np.full(1 << (size - 1).bit_length(), base, np.uint64)
+            row[0] = 1
+            _POWERS[place] = np.multiply.accumulate(row, out=row)
+    return _POWERS
 
 
 def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -91,8 +92,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     A running sum of value times power of the base gives any range by one
     subtraction; the inverse power takes out where the range began.
     """
-    room = 1 << max(16, int(len(values)).bit_length())
-    power, inverse = _powers(room)
+    power, inverse = _powers(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[: len(values)], out=total[1:])
     return (total[ends] - total[starts]) * inverse[starts]
