@@ -323,36 +323,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def refresh_forecast_table(spark: SparkSession, replies: DataFrame, table_dir: str,
-                           days_per_batch: int | None = 1, max_batches: int | None = None) -> DataFrame:
-    """Merge the replies of every day not yet merged into the table at ``table_dir``, batch by batch.
-
-    Replies are grouped by the UTC day of fetched_at; ``days_per_batch``
-    consecutive days form one batch (``max_batches`` caps the number of
-    merges by widening batches).  Each merge writes a new state version and
-    then appends (version, last day) to the commit log, so a stopped run
-    resumes after the last committed batch and a committed day is never
-    merged twice.
+                           days_per_batch: int | None = None) -> DataFrame:
+    """Merge the replies of every new or changed day into the table at ``table_dir``, batch by batch.
+
+    Replies are grouped by the UTC day of fetched_at; ``days_per_batch`` days
+    form one batch, all waiting days by default.  Each merge writes a new
+    state version and then logs its days with a digest of their replies, so a
+    stopped run resumes after the last merge.  A day that got further replies
+    since, however late, has another digest and is merged again; merging twice
+    changes nothing.
     """
     log_path, state_root = f"{table_dir}/log", f"{table_dir}/state"
     day = F.to_date("fetched_at")
-    days = [r[0] for r in replies.select(day.alias("d")).distinct().orderBy("d").collect()]
-    version, last_day, state = 0, None, None
+    replies_digest = F.sum(F.xxhash64("response_id", "status", "body").cast("decimal(38,0)")).cast("string")
+    days = replies.groupBy(day.alias("day")).agg(replies_digest.alias("digest")).orderBy("day").collect()
+    version, merged_days, state = 0, set(), None
     if _exists(spark, log_path):
-        head = spark.read.parquet(log_path).orderBy(F.desc("version")).first()
-        version, last_day = head["version"], head["last_day"]
+        log = spark.read.parquet(log_path).collect()
+        version, merged_days = max(r["version"] for r in log), {(r["day"], r["digest"]) for r in log}
         state = spark.read.parquet(f"{state_root}/v={version}")
-    pending = [d for d in days if last_day is None or d > last_day]
+    pending = [(r["day"], r["digest"]) for r in days if (r["day"], r["digest"]) not in merged_days]
     size = days_per_batch or max(len(pending), 1)
-    if max_batches:
-        size = max(size, -(-len(pending) // max_batches))
     for start in range(0, len(pending), size):
         chunk = pending[start:start + size]
-        batch = replies.filter(day.isin(chunk))
+        batch = replies.filter(day.isin([d for d, _ in chunk]))
         merged = merge_forecasts(state, batch)
         version += 1
         merged.write.mode("overwrite").parquet(f"{state_root}/v={version}")
-        spark.createDataFrame([(version, chunk[-1])], "version int, last_day date").write.mode("append").parquet(
-            log_path)
+        spark.createDataFrame([(version, *row) for row in chunk], "version int, day date, digest string").coalesce(
+            1).write.mode("append").parquet(log_path)
         state = spark.read.parquet(f"{state_root}/v={version}")
     if state is None:
         empty = forecast_arrays(usable_forecasts(replies.filter(F.lit(False)))).select(*FORECAST_TABLE_COLUMNS)
@@ -360,8 +359,8 @@ def refresh_forecast_table(spark: SparkSession, replies: DataFrame, table_dir: s
     return state.select(*FORECAST_TABLE_COLUMNS)
 
 
-def forecast_refresh_upsert(spark: SparkSession, tables_dir: str, max_batches: int = 4) -> DataFrame:
-    """Keep a per-city table of the latest usable forecast, merging the stored replies day batch by batch."""
+def forecast_refresh_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep a per-city table of the latest usable forecast, merging the stored replies by day."""
     replies = load(spark, tables_dir, "api_responses")
     return refresh_forecast_table(spark, replies, f"{run_dir(spark, 'forecast_refresh_upsert')}/table",
-                                  days_per_batch=1, max_batches=max_batches)
+                                  days_per_batch=None)

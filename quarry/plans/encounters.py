@@ -233,7 +233,7 @@ def encounter_outcome_drivers(spark: SparkSession, tables_dir: str) -> DataFrame
     'decision_correlates' (label the criterion, value r, rank).  ``rows`` is
     the support of each figure and ``value`` the figure itself.
     """
-    df = load_encounters(spark, tables_dir).cache()
+    df = load_encounters(spark, tables_dir)
     share = match_share_of(df).select(F.lit("match_share").alias("section"), F.col("success").alias("label"),
                                       "rows", F.col("share").alias("value"), F.lit(None).cast("int").alias("rank"))
     by_age = match_rate_by_age_of(df).select(

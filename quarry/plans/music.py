@@ -176,12 +176,13 @@ def slerp_steps(a: Column, b: Column, steps: int) -> Column:
 
     With w the angle between a and b (cosine clipped to [-1, 1]):
     wa = sin((1 - t) w) / sin w and wb = sin(t w) / sin w, or 1 - t and t
-    when sin w = 0 (parallel or opposite vectors).  ``zero`` marks a pair
+    for parallel or opposite vectors, up to rounding of their cosine.  ``zero`` marks a pair
     where either vector has zero length.
     """
     na, nb = F.sqrt(dot(a, a)), F.sqrt(dot(b, b))
-    w = F.acos(F.least(F.greatest(F.try_divide(dot(a, b), na * nb), F.lit(-1.0)), F.lit(1.0)))
-    sw = F.sin(w)
+    cosine = F.least(F.greatest(F.try_divide(dot(a, b), na * nb), F.lit(-1.0)), F.lit(1.0))
+    w = F.acos(cosine)
+    sw = F.when(F.abs(cosine) >= 1 - 1e-12, F.lit(0.0)).otherwise(F.sin(w))
     zero = (na == 0) | (nb == 0)
     out = []
     for s in range(steps):

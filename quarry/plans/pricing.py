@@ -213,8 +213,11 @@ def conform_requests(requests: DataFrame) -> DataFrame:
     are parsed once into a variant; each field's JSON type decides how it
     converts.  Absent fields take their defaults.
     """
-    v = F.try_parse_json("body")
-    parsed = requests.withColumn("_v", v)
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # of a repeated key the last counts
+    mark = F.xxhash64("body").cast("string")
+    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), mark, F.lit('"]')))
+    ends_well = F.try_variant_get(whole, "$[1]", "string") == mark  # so the body is one value and nothing follows it
+    parsed = requests.withColumn("_v", F.when(ends_well, F.try_variant_get(whole, "$[0]", "variant")))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     values, states = {}, {}
@@ -237,7 +240,7 @@ def conform_requests(requests: DataFrame) -> DataFrame:
                 text_int, F.regexp_replace(digits, r"^\+", "").try_cast("bigint"))
             ok_type = (whole_number | text_int) & value.isNotNull()
         else:
-            word = F.lower(F.trim(as_text))
+            word = F.lower(as_text)
             as_double = F.try_variant_get(v, f"$.{f}", "double")
             numeric = t.startswith("DECIMAL") | t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
             value = (F.when(t == "BOOLEAN", F.try_variant_get(v, f"$.{f}", "boolean"))

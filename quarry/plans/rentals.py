@@ -19,6 +19,7 @@ is partial on the map side; quantiles are exact without buffering a group.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -541,3 +542,16 @@ SELECT s.rental_id, p.rental_id AS previous_rental_id, s.car_id, s.checkin_type,
 FROM r s JOIN r p ON s.previous_ended_rental_id = p.rental_id
 """
 
+
+
+def checkin_type_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals of each check-in type and their share of all rentals in percent."""
+    counts = load_rentals(spark, tables_dir).groupBy("checkin_type").agg(F.count(F.lit(1)).alias("rentals"))
+    total = F.sum("rentals").over(Window.partitionBy())  # over one row per check-in type
+    return counts.select("checkin_type", "rentals", (F.lit(100.0) * F.col("rentals") / total).alias("share"))
+
+
+CHECKIN_TYPE_SHARES_SQL = """
+SELECT checkin_type, count(*) AS rentals, 100.0 * count(*) / sum(count(*)) OVER () AS share
+FROM rentals GROUP BY checkin_type
+"""

@@ -37,8 +37,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; set a local one only when unset."""
+    """The shared folder from ``spark.checkpoint.dir``; a local session without the setting gets one of its own."""
     root = spark.conf.get(_WORK_ROOT_KEY, None) or spark.sparkContext.getConf().get(_WORK_ROOT_KEY, None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {_WORK_ROOT_KEY} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="quarry-work-")
         spark.conf.set(_WORK_ROOT_KEY, root)

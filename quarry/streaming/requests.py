@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from quarry.ml.registry import model_exists
 from quarry.plans import pricing
 from quarry.session import run_dir
+from quarry.sources.tables import table_path
 
 
 def request_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files: int | None = None
@@ -36,6 +37,13 @@ def request_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", ma
     return reader.parquet(folder).dropDuplicates(["request_id"])
 
 
+def request_files(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the request table, which is one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, "price_requests"))
+    whole = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    return (path.toString(), "*.parquet") if whole else (tables_dir, path.getName())
+
+
 def write_each_batch(sink: str, transform: Callable[[DataFrame], DataFrame]):
     """A foreachBatch function writing each batch's rows to its own replaceable folder."""
 
@@ -82,8 +90,8 @@ def price_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not model_exists(spark, path):
         pricing.price_model_training(spark, tables_dir)
     work = run_dir(spark, "price_request_stream")
-    run_request_stream(spark, tables_dir, f"{work}/sink", f"{work}/checkpoint", pricing_transform(spark, path),
-                       glob="price_requests.parquet")
+    folder, glob = request_files(spark, tables_dir)
+    run_request_stream(spark, folder, f"{work}/sink", f"{work}/checkpoint", pricing_transform(spark, path), glob=glob)
     return read_sink(spark, f"{work}/sink")
 
 
@@ -116,7 +124,8 @@ def run_hourly_volume(spark: SparkSession, folder: str, table: str, checkpoint:
 def request_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per hour of sending time over the request stream, late arrivals included."""
     work = run_dir(spark, "request_volume_by_hour")
-    run_hourly_volume(spark, tables_dir, f"{work}/hourly", f"{work}/checkpoint", glob="price_requests.parquet")
+    folder, glob = request_files(spark, tables_dir)
+    run_hourly_volume(spark, folder, f"{work}/hourly", f"{work}/checkpoint", glob=glob)
     return spark.read.parquet(f"{work}/hourly")
 
 

@@ -3,6 +3,7 @@ from urllib.parse import urljoin
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from quarry.plans import destinations as D
 from tests.conftest import assert_matches_sql
@@ -142,7 +143,6 @@ def test_rankings_follow_their_rules(spark, sf001):
 
 
 def test_forecast_upsert_resumes_after_a_stop(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
 
     replies = D.load(spark, sf001, "api_responses")
     days = sorted(r[0] for r in replies.select(F.to_date("fetched_at")).distinct().collect())
@@ -154,3 +154,12 @@ def test_forecast_upsert_resumes_after_a_stop(spark, sf001, tmp_path):
     assert resumed == direct
     versions = spark.read.parquet(f"{table}/log").count()
     assert versions == len(days)
+
+
+def test_late_replies_reach_the_forecast_table(spark, sf001, tmp_path):
+    replies = D.load(spark, sf001, "api_responses")
+    late = F.pmod(F.col("response_id"), F.lit(3)) == 0
+    table = str(tmp_path / "late")
+    D.refresh_forecast_table(spark, replies.filter(~late), table)
+    merged = sorted(D.refresh_forecast_table(spark, replies, table).collect())
+    assert merged == sorted(D.refresh_forecast_table(spark, replies, str(tmp_path / "whole")).collect())

@@ -99,3 +99,10 @@ def test_sequence_operators_match_windows(spark):
     a = sorted((r["g"], r["k"], r["nk"], r["nv"], r["t"]) for r in ref.collect())
     b = sorted((r["g"], r["k"], r["next_k"], r["next_v"], r["t"]) for r in got.collect())
     assert a == b
+
+
+def test_opposite_vectors_blend_on_the_line_between_them(spark):
+    pairs = spark.createDataFrame([("sad", 1, 2, [1.0, 2.0], [-2.0, -4.0])],
+                                  "theme string, first_segment_id long, second_segment_id long, a array<double>, b array<double>")
+    middle = M.interpolate(pairs).filter("step = 1").first()["vector"]
+    assert middle == pytest.approx([-0.5, -1.0])

@@ -137,3 +137,16 @@ def test_hourly_volume_restart_counts_once(spark, sf001, tmp_path):
         n, k = expected.get(hour, (0, 0))
         expected[hour] = (n + 1, k + int(is_late))
     assert sorted(got.values()) == sorted(expected.values()) and len(got) == len(expected)
+
+
+def test_conform_reads_the_whole_body(spark):
+    # Made-up request bodies: text after the object, a repeated key, a padded word.
+    out = _conform(spark, ["{} more", '{}, "x": 1', '{"fuel": "a", "fuel": "b"}', '{"has_gps": " yes "}', "{} "])
+    assert [out[i]["valid"] for i in range(5)] == [False, False, True, False, True]
+    assert out[0]["reason"] == "not_json" and out[2]["fuel"] == "b" and out[3]["reason"] == "bad_type"
+
+
+def test_hourly_volume_of_a_folder_of_part_files(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/price_requests.parquet").repartition(3).write.parquet(str(tmp_path / "price_requests.parquet"))
+    parts = sorted(S.request_volume_by_hour(spark, str(tmp_path)).select("hour_start", "requests").collect())
+    assert parts == sorted(S.request_volume_by_hour(spark, sf0001).select("hour_start", "requests").collect())

@@ -77,3 +77,7 @@ def test_approx_quantiles_rank_error(spark, sf001):
         hi = sum(1 for x in xs if x <= r["delay"])
         target = r["q"] * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_checkin_type_shares(spark, sf001):
+    assert_matches_sql(R.checkin_type_shares(spark, sf001), R.CHECKIN_TYPE_SHARES_SQL, sf001)
