@@ -5,10 +5,11 @@ text's padded id sequence (padding id 0 included), ReLU hidden layers, and a
 sigmoid output giving the probability of class 1.
 
 Training is parameter averaging: each round broadcasts the current weights,
-every training partition runs a few epochs of mini-batch Adam on its own
-rows with NumPy, and Spark averages the returned weights (weighted by rows).
-A round is one Spark job whatever the data size; the rounds are the learning
-curve's checkpoints.  Only the weights (a bounded vector) cross the network.
+every shard takes a fixed number of mini-batch Adam steps on its own rows with
+NumPy, and Spark averages the returned weights (weighted by rows).  Rows are
+dealt to a fixed number of shards by id, so the model depends on the data and
+not on the cluster.  A shard is held in memory: callers bound the training rows.
+The rounds are the learning curve's checkpoints.  Only the weights (a bounded vector) cross the network.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EMBEDDING = 64
 SMALL = (32, 16)
@@ -112,33 +114,30 @@ def gradients(shape: NetShape, params: list[np.ndarray], ids: np.ndarray, y: np.
     return grads
 
 
-def _local_training(shape: NetShape, weights: np.ndarray, epochs: int, batch: int, lr: float, seed: int):
+def _local_training(shape: NetShape, weights: np.ndarray, steps: int, batch: int, lr: float, seed: int):
     import pandas as pd
 
     def train(batches):
         frames = [pdf for pdf in batches]
         if not frames:
             return
-        pdf = pd.concat(frames)
+        pdf = pd.concat(frames).sort_values("id")
         ids = np.stack(pdf["ids"].to_numpy()).astype(np.int64)
         y = pdf["label"].to_numpy(dtype=float)
         params = shape.unpack(weights.copy())
         m = [np.zeros_like(p) for p in params]
         v = [np.zeros_like(p) for p in params]
         rng = np.random.default_rng([seed, int(pdf["id"].min())])
-        step = 0
-        for _ in range(epochs):
-            order = rng.permutation(len(y))
-            for start in range(0, len(y), batch):
-                idx = order[start:start + batch]
-                grads = gradients(shape, params, ids[idx], y[idx])
-                step += 1
-                for k, g in enumerate(grads):
-                    m[k] = 0.9 * m[k] + 0.1 * g
-                    v[k] = 0.999 * v[k] + 0.001 * g * g
-                    mh = m[k] / (1 - 0.9 ** step)
-                    vh = v[k] / (1 - 0.999 ** step)
-                    params[k] -= lr * mh / (np.sqrt(vh) + 1e-7)
+        order = np.zeros(0, np.int64)
+        for step in range(1, steps + 1):
+            order = order if len(order) else rng.permutation(len(y))
+            idx, order = order[:batch], order[batch:]
+            for k, g in enumerate(gradients(shape, params, ids[idx], y[idx])):
+                m[k] = 0.9 * m[k] + 0.1 * g
+                v[k] = 0.999 * v[k] + 0.001 * g * g
+                mh = m[k] / (1 - 0.9 ** step)
+                vh = v[k] / (1 - 0.999 ** step)
+                params[k] -= lr * mh / (np.sqrt(vh) + 1e-7)
         flat = np.concatenate([p.ravel() for p in params])
         yield pd.DataFrame({"w": [flat.tolist()], "n": [float(len(y))]})
 
@@ -151,16 +150,14 @@ class Checkpoint:
     weights: np.ndarray
 
 
-def train_rounds(train: DataFrame, shape: NetShape, rounds: int = 5, epochs: int = 2, batch: int = 64,
-                 lr: float = 1e-3, seed: int = 0, workers: int | None = None) -> list[Checkpoint]:
+def train_rounds(train: DataFrame, shape: NetShape, rounds: int = 5, steps: int = 100, batch: int = 64,
+                 lr: float = 1e-3, seed: int = 0, shards: int = 4) -> list[Checkpoint]:
     """Parameter-averaged training; ``train`` has columns id, ids (padded array<int>), label."""
-    data = train.select("id", "ids", "label")
-    if workers:
-        data = data.repartition(workers, "id")
+    data = train.select("id", "ids", "label").repartition(shards, "id")
     weights = init_weights(shape, seed)
     out = []
     for r in range(1, rounds + 1):
-        fn = _local_training(shape, weights, epochs, batch, lr, seed * 1000 + r)
+        fn = _local_training(shape, weights, steps, batch, lr, seed * 1000 + r)
         locals_ = data.mapInPandas(fn, "w array<double>, n double")
         avg = locals_.agg(Summarizer.mean(array_to_vector("w"), F.col("n")).alias("w")).first()["w"]
         weights = avg.toArray()
@@ -169,25 +166,21 @@ def train_rounds(train: DataFrame, shape: NetShape, rounds: int = 5, epochs: int
 
 
 def _scorer(shape: NetShape, weight_sets: list[np.ndarray]):
-    import pandas as pd
-
     def score(batches):
         unpacked = [shape.unpack(w) for w in weight_sets]
         for pdf in batches:
             ids = np.stack(pdf["ids"].to_numpy()).astype(np.int64) if len(pdf) else np.zeros((0, 1), np.int64)
-            cols = {"id": pdf["id"].to_numpy()}
-            for k, params in enumerate(unpacked):
-                cols[f"p{k}"] = forward(shape, params, ids)[0] if len(pdf) else np.zeros(0)
-            yield pd.DataFrame(cols)
+            added = {f"p{k}": forward(shape, params, ids)[0] for k, params in enumerate(unpacked)}
+            yield pdf.drop(columns="ids").assign(**added)
 
     return score
 
 
 def score_checkpoints(df: DataFrame, shape: NetShape, checkpoints: Sequence[Checkpoint]) -> DataFrame:
-    """Adds p1..pK, the probability of class 1 under each checkpoint, to (id, ...) rows."""
-    schema = "id bigint, " + ", ".join(f"p{k} double" for k in range(len(checkpoints)))
-    probs = df.select("id", "ids").mapInPandas(_scorer(shape, [c.weights for c in checkpoints]), schema)
-    return df.drop("ids").join(probs, "id")
+    """``df`` with ``ids`` replaced by p0, p1, ...: the probability of class 1 under each checkpoint."""
+    added = [T.StructField(f"p{k}", T.DoubleType()) for k in range(len(checkpoints))]
+    schema = T.StructType([*df.drop("ids").schema.fields, *added])
+    return df.mapInPandas(_scorer(shape, [c.weights for c in checkpoints]), schema)
 
 
 def pooled_embedding(df: DataFrame, shape: NetShape, weights: np.ndarray) -> DataFrame:

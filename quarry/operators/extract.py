@@ -15,97 +15,96 @@ from urllib.parse import urljoin
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-class _Node:
-    __slots__ = ("tag", "classes", "attrs", "text", "is_card", "field")
+class _PageParser(HTMLParser):
+    """Reads marked sections (``<![...``) as comments, as browsers do, instead of failing on unknown ones."""
 
-    def __init__(self, tag, attrs):
-        self.tag = tag
-        self.attrs = dict(attrs)
-        self.classes = set((self.attrs.get("class") or "").split())
-        self.text = None
-        self.is_card = False
-        self.field = None
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i, report)
 
 
-class CardParser(HTMLParser):
+class CardParser(_PageParser):
     """Collects, per element with class ``card_class``, the first match of each field.
 
     ``fields`` maps a field name to (tag or None, class, attribute or None):
     the field is the text of the first element inside the card with that
     class (and tag, when given), or the value of the attribute when given.
+
+    A card may stand inside another one, as it does after a card that is never
+    closed.  A field belongs to the innermost open card.
     """
 
     def __init__(self, card_class: str, fields: dict[str, tuple[str | None, str, str | None]]):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.card_class = card_class
         self.fields = fields
-        self.stack: list[_Node] = []
-        self.cards: list[dict] = []
-        self.current: dict | None = None
-        self.depth_of_card: int | None = None
+        self.cards: list[dict[str, str | None]] = []
+        self.open_tags: list[str] = []
+        self.open_cards: list[tuple[int, dict]] = []  # depth of the card's element, its fields
+        self.open_texts: list[tuple[int, dict, str, list[str]]] = []  # depth, card, field, pieces of text
 
     def handle_starttag(self, tag, attrs):
-        node = _Node(tag, attrs)
-        if self.current is None and self.card_class in node.classes:
-            node.is_card = True
-            self.current = {k: None for k in self.fields}
-            self.cards.append(self.current)
-            self.depth_of_card = len(self.stack)
-        elif self.current is not None:
-            for name, (want_tag, cls, attr) in self.fields.items():
-                if self.current[name] is None and cls in node.classes and (want_tag is None or want_tag == tag):
-                    if attr is not None:
-                        if attr in node.attrs:
-                            self.current[name] = node.attrs[attr] or ""
-                    elif node.field is None:
-                        node.field = name
-                        node.text = []
-        if tag not in VOID_TAGS:
-            self.stack.append(node)
-        else:
-            self._close(node)
+        attrs = dict(reversed(attrs))  # of a repeated attribute the first counts
+        classes = (attrs.get("class") or "").split()
+        depth = len(self.open_tags)
+        if self.card_class in classes:
+            self.cards.append(dict.fromkeys(self.fields))
+            self.open_cards.append((depth, self.cards[-1]))
+        elif self.open_cards:
+            self._match_fields(tag, attrs, classes, depth)
+        self.open_tags.append(tag)
+        if tag in VOID_TAGS:
+            self._close_down_to(depth)
+
+    def _match_fields(self, tag, attrs, classes, depth):
+        card = self.open_cards[-1][1]
+        being_read = [name for _, owner, name, _ in self.open_texts if owner is card]
+        for name, (wanted_tag, wanted_class, attr) in self.fields.items():
+            if card[name] is not None or name in being_read or wanted_class not in classes or wanted_tag not in (None, tag):
+                continue
+            if attr is None:
+                self.open_texts.append((depth, card, name, []))
+            elif attr in attrs:
+                card[name] = attrs[attr] or ""
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and self.stack and self.stack[-1].tag == tag:
-            self._close(self.stack.pop())
+        if tag not in VOID_TAGS:
+            self._close_down_to(len(self.open_tags) - 1)
 
     def handle_endtag(self, tag):
-        if not any(n.tag == tag for n in self.stack):
-            return
-        while self.stack:
-            node = self.stack.pop()
-            self._close(node)
-            if node.tag == tag:
-                break
+        if tag in self.open_tags:
+            self._close_down_to(len(self.open_tags) - 1 - self.open_tags[::-1].index(tag))
 
     def handle_data(self, data):
-        for node in self.stack:
-            if node.text is not None:
-                node.text.append(data)
+        for *_, pieces in self.open_texts:
+            pieces.append(data)
 
-    def _close(self, node: _Node):
-        if node.field is not None and self.current is not None and self.current[node.field] is None:
-            self.current[node.field] = "".join(node.text).strip()
-        if node.is_card:
-            self.current = None
-            self.depth_of_card = None
+    def _close_down_to(self, depth: int):
+        del self.open_tags[depth:]
+        while self.open_texts and self.open_texts[-1][0] >= depth:
+            _, card, name, pieces = self.open_texts.pop()
+            card[name] = "".join(pieces).strip()
+        while self.open_cards and self.open_cards[-1][0] >= depth:
+            self.open_cards.pop()
 
     def close(self):
         super().close()
-        while self.stack:
-            self._close(self.stack.pop())
+        self._close_down_to(0)
 
 
-class FirstAttributeParser(HTMLParser):
+class FirstAttributeParser(_PageParser):
     """The value of ``attr`` on the first start tag that carries it."""
 
     def __init__(self, attr: str):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.attr = attr
         self.value = None
 
@@ -138,11 +137,8 @@ def extract_cards(df: DataFrame, key: str, html: str, base_url: str, card_class:
                 k, page, base = row[:3]
                 copied = dict(zip(carry, row[3:], strict=True))
                 p = CardParser(card_class, fields)
-                try:
-                    p.feed(page or "")
-                    p.close()
-                except Exception:
-                    pass
+                p.feed(page or "")
+                p.close()
                 for i, card in enumerate(p.cards):
                     link = card.get(link_field) if link_field else None
                     url = urljoin(base, link) if link is not None and base is not None else None
@@ -155,23 +151,21 @@ def extract_cards(df: DataFrame, key: str, html: str, base_url: str, card_class:
     return df.select(*source_cols).mapInPandas(parse, schema)
 
 
-def first_attribute(df: DataFrame, key: str, html: str, attr: str, out: str) -> DataFrame:
-    """(key, out): the value of ``attr`` on the first element of each page that has it."""
+def first_attribute(df: DataFrame, html: str, attr: str, out: str) -> DataFrame:
+    """``df`` with ``html`` replaced by ``out``: the value of ``attr`` on the first element that has it."""
 
     def parse(batches):
         for pdf in batches:
             values = []
             for page in pdf[html]:
                 p = FirstAttributeParser(attr)
-                try:
-                    p.feed(page or "")
-                    p.close()
-                except Exception:
-                    pass
+                p.feed(page or "")
+                p.close()
                 values.append(p.value)
-            yield pd.DataFrame({key: pdf[key], out: values})
+            yield pdf.drop(columns=html).assign(**{out: values})
 
-    return df.select(key, html).mapInPandas(parse, f"{key} bigint, {out} string")
+    schema = T.StructType([*df.drop(html).schema.fields, T.StructField(out, T.StringType())])
+    return df.mapInPandas(parse, schema)
 
 
 def split_coordinates(text: Column) -> tuple[Column, Column]:

@@ -60,8 +60,7 @@ DESCRIBE_QS = (0.25, 0.5, 0.75)
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per numeric column.
 
-    Columns without values get null statistics.  Quartiles come from the
-    bracketed exact quantile, so no task buffers a whole column.
+    Columns without values get null statistics.  No task holds a whole column.
     """
     cols = list(columns or numeric_columns(df))
     long = unpivot_numeric(df, cols)

@@ -1,9 +1,8 @@
 """Exploratory statistics: quantiles, shares, histograms, correlation, density.
 
 All operators return small result tables and keep the heavy work in Spark
-aggregations with map-side partial aggregation.  Exact quantiles never buffer
-a whole group in one task: an approximate sketch brackets the wanted ranks
-and only the values inside the bracket are gathered and sorted.
+aggregations with map-side partial aggregation.  Exact quantiles count equal
+values first and never hold a whole group in one task.
 """
 
 from __future__ import annotations
@@ -11,77 +10,66 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative rank accuracy of the sketch that brackets exact quantiles.  The
-# values gathered per group and quantile are about 8 / ACCURACY of the group.
-SKETCH_ACCURACY = 20000
-# Groups with at most this many values skip the sketch and sort all of them.
-SMALL_GROUP = 4 * SKETCH_ACCURACY
+from quarry.session import run_dir
 
 
 def _q_name(q: float) -> str:
     return "q" + format(q, ".6f").replace(".", "_").rstrip("0")
 
 
-def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], keys: Sequence[str] = (),
-                    accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per ``keys`` group.
 
     The result has the keys, ``n`` (non-null values) and one column per q
     named by ``_q_name`` (use ``quantile_columns`` to map them).  For n values
     sorted x[0..n-1] and h = q (n - 1), the quantile is
-    x[floor h] + (h - floor h) (x[floor h + 1] - x[floor h]).
+    x[floor h] + (h - floor h) (x[floor h + 1] - x[floor h]).  Groups without
+    values, null keys among them, have null quantiles.
+
+    Equal values are counted first, so ties cost one row.  The counts are cut
+    into ranges of about equally many distinct values and stored; totals per
+    range tell which ranges hold the wanted ranks, and only these are sorted.
     """
     keys = list(keys)
-    v = F.col(value)
-    d = 4.0 / accuracy
-    small = SMALL_GROUP
-    lows = [max(q - d, 0.0) for q in qs]
-    highs = [min(q + d, 1.0) for q in qs]
-    sketch = df.groupBy(*keys).agg(
-        F.count(v).alias("n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
-        F.percentile_approx(v, F.array(*[F.lit(x) for x in lows]), accuracy).alias("_lo"),
-        F.percentile_approx(v, F.array(*[F.lit(x) for x in highs]), accuracy).alias("_hi"),
-    )
-    bounds = []
-    for i in range(len(qs)):
-        use_all = F.col("n") <= small
-        lo = F.when(use_all | F.lit(lows[i] <= 0.0), F.col("_min")).otherwise(F.col("_lo")[i])
-        hi = F.when(use_all | F.lit(highs[i] >= 1.0), F.col("_max")).otherwise(F.col("_hi")[i])
-        bounds += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
-    sketch = sketch.select(*keys, "n", *bounds)
-    values = df.select(*keys, value).filter(v.isNotNull())
-    if keys:
-        joined = values.join(sketch, keys)
-    else:
-        # A global sketch is exactly one row: bring its bounds back as literals.
-        row = sketch.first()
-        if row["n"] == 0:
-            empty = [F.lit(None).cast("double").alias(_q_name(q)) for q in qs]
-            return sketch.select(F.col("n"), *empty)
-        joined = values.select(value, *[F.lit(row[c]).alias(c) for c in sketch.columns])
-    aggs = []
-    for i in range(len(qs)):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        aggs += [F.count_if(v < lo).alias(f"_below{i}"),
-                 F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_cand{i}")]
-    gathered = joined.groupBy(*keys, "n").agg(*aggs)
-    if keys:
-        # Groups whose values are all null keep their row, with null quantiles.
-        gathered = sketch.select(*keys, "n").join(gathered.drop("n"), keys, "left")
+    names = {k: f"_k{i}" for i, k in enumerate(keys)}
+    counted = df.groupBy(*[F.col(f"`{k}`").alias(names[k]) for k in keys], F.col(f"`{value}`").alias("_v")).agg(
+        F.count(F.col(f"`{value}`")).alias("_c"))
+    folder = run_dir(df.sparkSession, "quantiles")
+    counted.repartitionByRange(*names.values(), "_v").withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    counted = df.sparkSession.read.parquet(folder)
+
+    group = list(names.values())
+    totals = counted.groupBy(*group, "_range").agg(F.sum("_c").alias("_total"))
+    whole = Window.partitionBy(*group)
+    totals = totals.select(*group, "_range", "_total", F.sum("_total").over(whole).alias("n"),
+                           (F.sum("_total").over(whole.orderBy("_range")) - F.col("_total")).alias("_before"))
+    lower = [F.floor(F.lit(float(q)) * (F.col("n") - 1)) for q in qs]
+    reached = F.lit(False)
+    for k in lower:
+        reached = reached | ((k + 1 >= F.col("_before")) & (k < F.col("_before") + F.col("_total")))
+    wanted = totals.filter(reached | (F.col("n") == 0)).select(
+        *[F.col(g).alias(f"{g}_") for g in group], F.col("_range").alias("_range_"), "n", "_before")
+    same = F.col("_range") == F.col("_range_")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"{g}_"))
+    ends = F.col("_before") + F.sum("_c").over(Window.partitionBy(*group, "_range").orderBy("_v"))
+    placed = counted.join(wanted, same).select(*group, "n", "_v", (ends - F.col("_c")).alias("_from"), ends.alias("_to"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_from") <= rank) & (rank < F.col("_to")), F.col("_v")))
+
+    picked = placed.groupBy(*group).agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"),
+        *[at(k).alias(f"_a{i}") for i, k in enumerate(lower)], *[at(k + 1).alias(f"_b{i}") for i, k in enumerate(lower)])
     outs = []
     for i, q in enumerate(qs):
-        h = F.lit(q) * (F.col("n") - 1)
-        k = F.floor(h)
-        frac = h - k
-        idx = k - F.col(f"_below{i}")
-        cand = F.col(f"_cand{i}")
-        lower = F.get(cand, idx.cast("int"))
-        upper = F.coalesce(F.get(cand, (idx + 1).cast("int")), lower)
-        outs.append(F.when(F.col("n") > 0, lower + frac * (upper - lower)).alias(_q_name(q)))
-    return gathered.select(*keys, "n", *outs)
+        part = F.lit(float(q)) * (F.col("n") - 1) - lower[i]
+        low, high = F.col(f"_a{i}"), F.col(f"_b{i}")
+        outs.append(F.when(part > 0, low + part * (high - low)).otherwise(low).cast("double").alias(_q_name(q)))
+    return picked.select(*[F.col(names[k]).alias(k) for k in keys], "n", *outs)
 
 
 def quantile_columns(qs: Sequence[float]) -> dict[float, str]:
@@ -119,16 +107,18 @@ def equal_width_histogram(df: DataFrame, value: str, keys: Sequence[str], bins:
     """``bins`` equal-width bins per group, from its minimum to its maximum, empty bins included.
 
     Bins are closed below and open above except the last, which is closed.  A
-    group whose minimum equals its maximum puts every value in bin 1.
+    group whose minimum equals its maximum puts every value in bin 1.  Equal
+    values are counted before they meet their group's range, so a large group
+    costs a row per distinct value.
     """
     keys = list(keys)
     v = F.col(value)
-    ranges = df.filter(v.isNotNull()).groupBy(*keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    counts = df.filter(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranges = counts.groupBy(*keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     raw_bin = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((v - F.col("_lo")) / width).cast("int") + 1, F.lit(bins)))
-    counted = (df.filter(v.isNotNull()).join(ranges, keys)
-               .groupBy(*keys, raw_bin.alias("bin")).agg(F.count(F.lit(1)).alias("texts")))
+    counted = counts.join(ranges, keys).groupBy(*keys, raw_bin.alias("bin")).agg(F.sum("_c").alias("texts"))
     grid = ranges.select(*keys, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
 
     def edge(b: Column) -> Column:
@@ -145,7 +135,7 @@ def _pair_moments(columns: Sequence[str], shift: Sequence[float]):
 
     For columns a and b over the rows where both are present: count,
     sum of shifted a, sum of squared shifted a, sum of products, min and
-    max of a.  Matrices are flattened row-major (index a * p + b).
+    max of a, and the same of b.  Matrices are flattened row-major (index a * p + b).
     """
     import numpy as np
 
@@ -176,7 +166,8 @@ def _pair_moments(columns: Sequence[str], shift: Sequence[float]):
                     hi[:, b] = np.maximum(hi[:, b], np.where(present[rows], xb, -np.inf).max(axis=0))
         import pandas as pd
         yield pd.DataFrame({"n": [n.ravel()], "s1": [s1.ravel()], "s2": [s2.ravel()], "sab": [sab.ravel()],
-                            "lo": [lo.ravel()], "hi": [hi.ravel()]})
+                            "lo": [lo.ravel()], "hi": [hi.ravel()], "t1": [s1.T.ravel()], "t2": [s2.T.ravel()],
+                            "tlo": [lo.T.ravel()], "thi": [hi.T.ravel()]})
 
     return partial
 
@@ -196,18 +187,12 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     data = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     means = data.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(p)]).first()
     shift = [float(means[i]) if means[i] is not None else 0.0 for i in range(p)]
-    arr = "array<double>"
-    schema = f"n {arr}, s1 {arr}, s2 {arr}, sab {arr}, lo {arr}, hi {arr}"
-    partials = data.mapInPandas(_pair_moments(cols, shift), schema)
-    cells = partials.select(F.posexplode(F.arrays_zip("n", "s1", "s2", "sab", "lo", "hi")).alias("pos", "m"))
-    summed = cells.groupBy("pos").agg(
-        F.sum("m.n").alias("n"), F.sum("m.s1").alias("s1"), F.sum("m.s2").alias("s2"), F.sum("m.sab").alias("sab"),
-        F.min("m.lo").alias("lo"), F.max("m.hi").alias("hi"))
-    a_idx, b_idx = F.floor(F.col("pos") / p).cast("int"), (F.col("pos") % p).cast("int")
-    ab = summed.select(a_idx.alias("a"), b_idx.alias("b"), "n", "s1", "s2", "sab", "lo", "hi")
-    ba = ab.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("s1").alias("t1"), F.col("s2").alias("t2"),
-                   F.col("lo").alias("tlo"), F.col("hi").alias("thi"))
-    j = ab.join(ba, ["a", "b"])
+    moments = ("n", "s1", "s2", "sab", "lo", "hi", "t1", "t2", "tlo", "thi")
+    partials = data.mapInPandas(_pair_moments(cols, shift), ", ".join(f"{m} array<double>" for m in moments))
+    cells = partials.select(F.posexplode(F.arrays_zip(*moments)).alias("pos", "m"))
+    combine = {"lo": F.min, "tlo": F.min, "hi": F.max, "thi": F.max}
+    summed = cells.groupBy("pos").agg(*[combine.get(m, F.sum)(f"m.{m}").alias(m) for m in moments])
+    j = summed.withColumns({"a": F.floor(F.col("pos") / p).cast("int"), "b": (F.col("pos") % p).cast("int")})
     n = F.col("n")
     cov = F.col("sab") - F.col("s1") * F.col("t1") / n
     va = F.col("s2") - F.col("s1") * F.col("s1") / n
@@ -224,9 +209,10 @@ def gaussian_density(df: DataFrame, value: str, key: str, points: int = 100) ->
     """Gaussian kernel density per ``key`` group on a shared grid of ``points``.
 
     Bandwidth h = s * n^(-1/5) (s the sample deviation).  The grid spans the
-    smallest to the largest value over all groups.  Each value is expanded
-    into its ``points`` kernel terms, which partial aggregation sums per group
-    and grid point; groups with s = 0 or fewer than two values give no rows.
+    smallest to the largest value over all groups.  Equal values are counted
+    first; each distinct one is expanded into its ``points`` kernel terms, which
+    partial aggregation sums per group and grid point.  Groups with s = 0 or
+    fewer than two values give no rows.
     """
     v = F.col(value)
     vals = df.filter(v.isNotNull()).select(key, value)
@@ -238,10 +224,11 @@ def gaussian_density(df: DataFrame, value: str, key: str, points: int = 100) ->
     stats = stats.filter((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn(
         "_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     step = (hi - lo) / float(points - 1)
-    per_value = vals.join(stats, key).select(
-        key, value, "_n", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    counts = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    per_value = counts.join(stats, key).select(
+        key, value, "_c", "_n", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = F.lit(lo) + F.col("point").cast("double") * F.lit(step)
     z = (x - v) / F.col("_h")
-    dens = per_value.groupBy(key, "point", "_n", "_h").agg(F.sum(F.exp(F.lit(-0.5) * z * z)).alias("_k"))
+    dens = per_value.groupBy(key, "point", "_n", "_h").agg(F.sum(F.col("_c") * F.exp(F.lit(-0.5) * z * z)).alias("_k"))
     return dens.select(key, "point", (F.lit(lo) + F.col("point").cast("double") * F.lit(step)).alias("x"),
                        (F.col("_k") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))

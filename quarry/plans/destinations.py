@@ -146,6 +146,43 @@ FROM f, range(1, 8) t(d) WHERE rn = 1
 """
 
 
+def forecast_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far forecasts miss the weather later reported for the day itself, by days ahead.
+
+    A reply's first entry is the weather of its own day; the latest reply that starts on a day counts.  Errors are mean
+    absolute differences over the forecasts where both values are known.
+    """
+    replies = load(spark, tables_dir, "api_responses").filter("service = 'forecast' and status = 200")
+    entry = "struct<dt: bigint, temp: struct<day: double>, pop: double, wind_speed: double>"
+    days = replies.select("city", "fetched_at", "response_id",
+                          F.posexplode(F.from_json("body", f"struct<daily: array<{entry}>>")["daily"]).alias("days_ahead", "d"))
+    days = days.select("city", "fetched_at", "response_id", "days_ahead", F.floor(F.col("d.dt") / 86400).alias("date"),
+                       F.struct(F.col("d.temp.day").alias("temperature"), "d.pop", F.col("d.wind_speed").alias("wind")).alias("weather"))
+    seen = days.filter("days_ahead = 0 and date is not null").groupBy("city", "date").agg(
+        F.max_by("weather", F.struct("fetched_at", "response_id")).alias("seen"))
+    errors = [F.avg(F.abs(F.col(f"weather.{m}") - F.col(f"seen.{m}"))).alias(f"{m}_error") for m in ("temperature", "pop", "wind")]
+    return (days.filter("days_ahead > 0").join(seen, ["city", "date"])
+            .groupBy("days_ahead").agg(F.count(F.lit(1)).alias("comparisons"), *errors))
+
+
+FORECAST_RELIABILITY_SQL = """
+WITH r AS (SELECT city, fetched_at, response_id, body, json_array_length(body, '$.daily') AS n
+           FROM api_responses WHERE service = 'forecast' AND status = 200),
+d AS (SELECT city, fetched_at, response_id, CAST(i AS INTEGER) AS days_ahead,
+             CAST(json_extract(body, '$.daily[' || i || '].dt') AS BIGINT) // 86400 AS date,
+             CAST(json_extract(body, '$.daily[' || i || '].temp.day') AS DOUBLE) AS temperature,
+             CAST(json_extract(body, '$.daily[' || i || '].pop') AS DOUBLE) AS pop,
+             CAST(json_extract(body, '$.daily[' || i || '].wind_speed') AS DOUBLE) AS wind
+      FROM r, range(0, 32) t(i) WHERE i < n),
+s AS (SELECT *, row_number() OVER (PARTITION BY city, date ORDER BY fetched_at DESC, response_id DESC) AS place
+      FROM d WHERE days_ahead = 0)
+SELECT d.days_ahead, CAST(count(*) AS BIGINT) AS comparisons, avg(abs(d.temperature - s.temperature)) AS temperature_error,
+       avg(abs(d.pop - s.pop)) AS pop_error, avg(abs(d.wind - s.wind)) AS wind_error
+FROM d JOIN s ON d.city = s.city AND d.date = s.date AND s.place = 1
+WHERE d.days_ahead > 0 GROUP BY d.days_ahead
+"""
+
+
 # ---------------------------------------------------------------- pages
 
 def hotel_cards_of(pages: DataFrame, with_page_url: bool = False) -> DataFrame:
@@ -163,15 +200,16 @@ def hotel_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hotel_coordinates_of(pages: DataFrame) -> DataFrame:
-    attr = first_attribute(pages, "page_id", "html", "data-atlas-latlng", "latlng")
+    """Each detail page's map link and position; the page itself is dropped as soon as it is read."""
+    found = first_attribute(pages, "html", "data-atlas-latlng", "latlng")
     lat, lon = split_coordinates(F.col("latlng"))
-    return pages.select("page_id", "url").join(attr, "page_id").select("page_id", "url", "latlng",
-                                                                       lat.alias("lat"), lon.alias("lon"))
+    others = [c for c in pages.columns if c not in ("page_id", "url", "html")]
+    return found.select("page_id", "url", "latlng", lat.alias("lat"), lon.alias("lon"), *others)
 
 
 def hotel_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latitude and longitude of each hotel detail page, from its map link."""
-    return hotel_coordinates_of(load(spark, tables_dir, "hotel_pages"))
+    return hotel_coordinates_of(load(spark, tables_dir, "hotel_pages").select("page_id", "url", "html"))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -189,10 +227,8 @@ def hotel_records_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     linked = cards.filter(F.col("url").isNotNull()).withColumn("_rn", F.row_number().over(by_loc_url)).filter(
         F.col("_rn") == 1).drop("_rn")
     unlinked = cards.filter(F.col("url").isNull())
-    detail = load(spark, tables_dir, "hotel_pages")
-    latest = latest_per_key(detail.select("page_id", "url", "fetched_at", "html"), ["url"],
-                            [F.col("fetched_at"), F.col("page_id")])
-    coords = hotel_coordinates_of(latest).select("url", "lat", "lon")
+    detail = hotel_coordinates_of(load(spark, tables_dir, "hotel_pages").select("page_id", "url", "fetched_at", "html"))
+    coords = latest_per_key(detail, ["url"], [F.col("fetched_at"), F.col("page_id")]).select("url", "lat", "lon")
     cols = ["location", "name", "url", "score", "description"]
     located = linked.select(*cols).join(coords, "url", "left")
     # Cards without a link have no detail page: they skip the join.

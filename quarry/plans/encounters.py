@@ -10,7 +10,7 @@ null and numeric profiles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import abs_difference, label_threshold
@@ -96,6 +96,51 @@ FROM encounters WHERE age IS NOT NULL GROUP BY 1, 2
 """
 
 
+def match_rate_by_shared_interests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match rate and yes rate by how alike two people's interests are.
+
+    A person's interest scores are the largest on their rows.  Likeness is the Pearson correlation of the scores that both
+    people gave, in bands of a tenth (-10 to 10); the null band holds encounters where it is undefined.
+    """
+    rows = load_encounters(spark, tables_dir)
+    people = rows.groupBy("iid").agg(F.array(*[F.max(F.nanvl(q(c).cast("double"), F.lit(None))) for c in INTERESTS]).alias("scores"))
+    partners = people.select(F.col("iid").alias("pid"), F.col("scores").alias("partner_scores"))
+    met = rows.filter("pid is not null").select("iid", "pid", "match", "dec").join(partners, "pid").join(people, "iid")
+    band = F.round(10 * likeness(F.col("scores"), F.col("partner_scores"))).cast("int")
+    return met.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("encounters"), F.avg("match").alias("match_rate"),
+                                               F.avg("dec").alias("yes_rate"))
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Pearson correlation of two arrays over the places where both have a value; null if either is constant there."""
+    both = F.filter(F.zip_with(a, b, lambda x, y: F.struct(x.alias("x"), y.alias("y"), (x * x).alias("xx"), (y * y).alias("yy"),
+                                                           (x * y).alias("xy"))), lambda p: p["xy"].isNotNull())
+    names = ("n", "x", "y", "xx", "yy", "xy")
+    start = F.struct(*[F.lit(0.0).alias(m) for m in names])
+
+    def add(total, p):
+        return F.struct((total["n"] + 1).alias("n"), *[(total[m] + p[m]).alias(m) for m in names[1:]])
+
+    def correlation(t):
+        spread = (t["n"] * t["xx"] - t["x"] * t["x"]) * (t["n"] * t["yy"] - t["y"] * t["y"])
+        return F.when(spread > 0, (t["n"] * t["xy"] - t["x"] * t["y"]) / F.sqrt(spread))
+
+    return F.aggregate(both, start, add, correlation)
+
+
+MATCH_RATE_BY_SHARED_INTERESTS_SQL = (
+    "WITH p AS (" + " UNION ALL ".join(
+        f"SELECT iid, '{c}' AS interest, max({c}) FILTER (WHERE NOT isnan({c})) AS score FROM encounters GROUP BY iid" for c in INTERESTS)
+    + """),
+r AS (SELECT a.iid, b.iid AS pid, CASE WHEN count(*) > 1 AND min(a.score) < max(a.score) AND min(b.score) < max(b.score)
+             THEN corr(a.score, b.score) END AS likeness
+      FROM p a JOIN p b ON a.interest = b.interest AND a.score IS NOT NULL AND b.score IS NOT NULL GROUP BY a.iid, b.iid),
+k AS (SELECT DISTINCT iid FROM encounters)
+SELECT CAST(round(10 * r.likeness) AS INTEGER) AS band, CAST(count(*) AS BIGINT) AS encounters, avg(e."match") AS match_rate,
+       avg(e.dec) AS yes_rate
+FROM encounters e JOIN k ON e.pid = k.iid LEFT JOIN r ON r.iid = e.iid AND r.pid = e.pid GROUP BY 1""")
+
+
 def interest_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation between every pair of the 17 interest scores, pair by pair."""
     return pairwise_correlation(load_encounters(spark, tables_dir), INTERESTS)

@@ -256,3 +256,37 @@ def note_blend(spark: SparkSession, tables_dir: str, steps: int = 3, seed: int =
                       (F.col("step") * F.lit(SEGMENT_SECONDS)).alias("offset_seconds"),
                       F.col("d.segment_id").alias("segment_id"), F.col("d.similarity").alias("similarity"),
                       "seq_id", "first_bar", "pitches")
+
+
+def note_blend_timeline(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Per theme, two drawn segments with the music between them, end to end as timed notes.
+
+    The music between is the segment nearest to the midpoint of the drawn ones' encodings.  Each segment is stretched to
+    its own 32 seconds; notes that sound past its end are cut there.  Segments without a usable window or encoding are
+    never drawn, and themes with fewer than three such segments are left out.
+    """
+    windows = read_table(spark, tables_dir, "segment_windows").filter(F.col("end") > F.col("start")).select(
+        "segment_id", "seq_id", "first_bar", F.col("start").alias("from"), F.col("end").alias("to"))
+    latents = read_table(spark, tables_dir, "segment_latents").filter(F.exists("vector", lambda x: x != 0))
+    usable = latents.join(windows.select("segment_id"), "segment_id", "left_semi").select("theme", "segment_id", "vector")
+    ends = segment_pair(usable, seed)
+    for name, vector in (("first_segment_id", "a"), ("second_segment_id", "b")):
+        ends = ends.join(usable.select(F.col("segment_id").alias(name), F.col("vector").alias(vector)), name)
+    middle = interpolate(ends, 3).filter("step = 1").select("theme", "first_segment_id", "second_segment_id",
+                                                            F.col("vector").alias("middle"))
+    gap = F.zip_with("vector", "middle", lambda x, y: x - y)
+    between = (usable.join(F.broadcast(middle), "theme")  # one row per theme
+               .filter("segment_id not in (first_segment_id, second_segment_id)")
+               .groupBy("theme", "first_segment_id", "second_segment_id")
+               .agg(F.min_by("segment_id", F.struct(dot(gap, gap), "segment_id")).alias("between_id")))
+    played = between.select("theme", F.posexplode(F.array("first_segment_id", "between_id", "second_segment_id")).alias(
+        "step", "segment_id")).join(windows, "segment_id")
+    notes = read_table(spark, tables_dir, "notes").select("seq_id", "pos", "pitch", "bar", "start", "end")
+    inside = F.col("bar").between(F.col("first_bar"), F.col("first_bar") + WINDOW_BARS - 1)
+
+    def place(time: str) -> Column:
+        share = (F.col(time) - F.col("from")) / (F.col("to") - F.col("from"))
+        return (SEGMENT_SECONDS * (F.col("step") + F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))).alias(time)
+
+    return notes.join(played, "seq_id").filter(inside).select("theme", "step", "segment_id", "seq_id", "pos", "pitch",
+                                                              place("start"), place("end"))

@@ -111,17 +111,32 @@ SELECT 'engine_power', CAST(count(engine_power) AS BIGINT), avg(engine_power),
 """
 
 
-def listing_price_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least-squares coefficients of the daily price on all listings, ranked by magnitude."""
-    listings = load_listings(spark, tables_dir)
+def price_fit(listings: DataFrame):
+    """Design, intercept and coefficients of the least-squares daily price on ``listings``."""
     design = fit_design(listings, NUMERIC, CATEGORICAL, extras={"target_mean": F.avg(TARGET)})
     stats = sufficient_stats(listings, [f[3] for f in design.features()], F.col(TARGET),
                              shift=design.extras["target_mean"] or 0.0)
-    a, b = fit_least_squares(total(stats))
+    return design, *fit_least_squares(total(stats))
+
+
+def listing_price_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares coefficients of the daily price on all listings, ranked by magnitude."""
+    design, a, b = price_fit(load_listings(spark, tables_dir))
     schema = "name string, coefficient double, rank int"
     return spark.createDataFrame(ranked_terms(design.names(), a, b), schema)
 
 
+def listing_price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's daily price beside the price that least squares expects for a car like it."""
+    listings = load_listings(spark, tables_dir)
+    design, a, b = price_fit(listings)
+    expected = F.lit(float(a))
+    for (*_, feature), weight in zip(design.features(), b, strict=True):
+        expected = expected + F.lit(float(weight)) * feature
+    priced = listings.select("listing_id", TARGET, expected.alias("expected_price"))
+    return priced.withColumn("price_ratio", F.when(F.col("expected_price") > 0, F.col(TARGET) / F.col("expected_price")))
+
+
 def listing_category_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency, share and rank of every level of the categorical listing columns, with null counts."""
     listings = load_listings(spark, tables_dir)

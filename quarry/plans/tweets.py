@@ -9,6 +9,8 @@ into batches and used to train two small networks whose first layer pools
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from quarry.functions.scalar import NON_SPACE_RUN, char_count, clean_text, mean_
 from quarry.ml.classifier import (EMBEDDING, LARGE, SMALL, NetShape, loss_and_accuracy, pooled_embedding,
                                   score_checkpoints, train_rounds)
 from quarry.operators.profile import top_values
-from quarry.operators.sampling import hash_index, split_label
+from quarry.operators.sampling import hash_index, seeded_hash, split_label
 from quarry.operators.stats import equal_width_histogram, gaussian_density, shares
 from quarry.operators.text import (ENGLISH_STOP_WORDS, drop_listed, encode_ids, fit_vocabulary, lemma_lexicon,
                                    lemmatize, pad_right, remove_stop_words, token_occurrences, vocabulary_map)
@@ -24,7 +26,7 @@ from quarry.session import run_dir
 from quarry.sources.tables import read_table, write_parquet
 
 NUM_WORDS = 1000
-ROWS_PER_WORKER = 3000
+TRAINING_ROWS = 100_000  # labelled texts that a classifier learns from at most; every text is scored
 
 
 def load_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,10 +160,11 @@ class TextStudy:
     """Cleaned texts split 70/30 by id; vocabulary and both networks fitted on training rows.
 
     Texts are encoded with the training vocabulary and zero-padded to the
-    longest encoded text, so no text is cut.
+    longest encoded text, so no text is cut.  The networks learn from at most
+    ``training_rows`` training rows, chosen by a hash of their ids.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, seed: int = 0, rounds: int = 5, epochs: int = 2,
+    def __init__(self, spark: SparkSession, tables_dir: str, seed: int = 0, rounds: int = 5, training_rows: int = TRAINING_ROWS,
                  models: tuple[str, ...] = ("small", "large")):
         tweets = load_tweets(spark, tables_dir).filter(F.col("text").isNotNull())
         texts = cleaned(tweets).join(tweet_split_of(tweets, seed), "id")
@@ -172,16 +175,13 @@ class TextStudy:
         enc, self.length = encode(texts, self.mapping)
         if self.length == 0:
             enc, self.length = encode(texts, self.mapping, 1)
-        # Spread rows over task slots, each slot training on its own share of at least
-        # ROWS_PER_WORKER rows: smaller shards make averaged local training underfit.
-        rows = texts.filter(F.col("split") == "train").count()
-        workers = max(1, min(spark.sparkContext.defaultParallelism, rows // ROWS_PER_WORKER))
-        self.data = enc.select("id", "split", F.col("target").cast("double").alias("label"), "ids").repartition(
-            workers, "id").cache()
+        self.data = enc.select("id", "split", F.col("target").cast("double").alias("label"), "ids").repartition("id").cache()
         train = self.data.filter(F.col("split") == "train")
+        chosen = train.select("id").orderBy(seeded_hash(seed, ["id"]), "id").limit(training_rows)
+        train = train.join(chosen, "id", "left_semi")
         self.shapes = {name: NetShape(self.vocab_size, EMBEDDING, hidden)
                        for name, hidden in (("small", SMALL), ("large", LARGE)) if name in models}
-        self.checkpoints = {name: train_rounds(train, shape, rounds, epochs, seed=seed)
+        self.checkpoints = {name: train_rounds(train, shape, rounds, seed=seed)
                             for name, shape in self.shapes.items()}
 
     def scores(self) -> list[tuple]:
@@ -211,6 +211,19 @@ def text_classifier_study(spark: SparkSession, tables_dir: str, seed: int = 0) -
     return spark.createDataFrame(rows, "model string, split string, rows bigint, loss double, accuracy double")
 
 
+def disaster_text_scoring(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Every text's probability of reporting a real disaster, by the classifier with the lower validation loss."""
+    study = TextStudy(spark, tables_dir, seed)
+    last = {m: len(cps) for m, cps in study.checkpoints.items()}
+    losses = {m: loss for m, step, split, _, loss, _ in study.scores() if split == "validation" and step == last[m]}
+    best = min(study.shapes, key=lambda m: losses.get(m, math.inf))  # of equal ones the first, which is the small one
+    scored = score_checkpoints(study.data.select("id", "ids"), study.shapes[best], study.checkpoints[best][-1:])
+    path = write_parquet(scored.select("id", F.col("p0").alias("probability"), (F.col("p0") >= 0.5).alias("is_disaster")),
+                         f"{run_dir(spark, 'disaster_text_scoring')}/scores")
+    study.release()
+    return spark.read.parquet(path)
+
+
 def text_learning_curve(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Training and validation loss and accuracy of both classifiers at each training round."""
     study = TextStudy(spark, tables_dir, seed)

@@ -163,3 +163,19 @@ def test_late_replies_reach_the_forecast_table(spark, sf001, tmp_path):
     D.refresh_forecast_table(spark, replies.filter(~late), table)
     merged = sorted(D.refresh_forecast_table(spark, replies, table).collect())
     assert merged == sorted(D.refresh_forecast_table(spark, replies, str(tmp_path / "whole")).collect())
+
+
+def test_nested_and_unclosed_cards_each_give_a_row(spark):
+    # Pages made up for the test.
+    pages = ["<div class='sr-card'><b class='sr-title'>A</b><div class='sr-card'><b class='sr-title'>B</b></div>"
+             "<i class='sr-score'>7</i></div>",
+             "<![x[ ]]><div class='sr-card'><b class='sr-title'>C</b><div class='sr-card'><b class='sr-title'>D</b>"]
+    df = spark.createDataFrame([(i, "x", "http://h.example/", p) for i, p in enumerate(pages)],
+                               "page_id long, location string, url string, html string")
+    got = [(r["page_id"], r["position"], r["name"], r["score"]) for r in D.hotel_cards_of(df).orderBy("page_id", "position").collect()]
+    assert got == [(0, 0, "A", 7.0), (0, 1, "B", None), (1, 0, "C", None), (1, 1, "D", None)]
+
+
+def test_forecast_reliability_matches_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_matches_sql(D.forecast_reliability(spark, d), D.FORECAST_RELIABILITY_SQL, d)

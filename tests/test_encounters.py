@@ -34,3 +34,8 @@ def test_outcome_drivers_sections(spark, sf0001):
                         "decision_correlates"}
     shares = [r["value"] for r in rows if r["section"] == "match_share"]
     assert abs(sum(shares) - 100.0) < 1e-9
+
+
+def test_shared_interests_match_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_matches_sql(E.match_rate_by_shared_interests(spark, d), E.MATCH_RATE_BY_SHARED_INTERESTS_SQL, d)

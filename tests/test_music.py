@@ -106,3 +106,26 @@ def test_opposite_vectors_blend_on_the_line_between_them(spark):
                                   "theme string, first_segment_id long, second_segment_id long, a array<double>, b array<double>")
     middle = M.interpolate(pairs).filter("step = 1").first()["vector"]
     assert middle == pytest.approx([-0.5, -1.0])
+
+
+def test_timeline_plays_the_nearest_segment_between_two(spark, sf001):
+    out = M.note_blend_timeline(spark, sf001).toPandas()
+    latents = pd.read_parquet(f"{sf001}/segment_latents.parquet").set_index("segment_id")
+    windows = pd.read_parquet(f"{sf001}/segment_windows.parquet").set_index("segment_id")
+    notes = pd.read_parquet(f"{sf001}/notes.parquet")
+    assert set(out["theme"]) == set(latents["theme"]) and not out.duplicated(["theme", "step", "pos"]).any()
+    for theme, rows in out.groupby("theme"):
+        first, between, second = rows.groupby("step")["segment_id"].agg(lambda ids: ids.unique().item())
+        a, b = (np.array(latents["vector"][i]) for i in (first, second))
+        angle = np.arccos(np.clip(a @ b / np.linalg.norm(a) / np.linalg.norm(b), -1, 1))
+        middle = (a + b) * (np.sin(angle / 2) / np.sin(angle) if np.sin(angle) > 1e-6 else 0.5)
+        usable = latents[(latents["theme"] == theme) & latents.index.isin(windows.index[windows["end"] > windows["start"]])]
+        usable = usable[usable["vector"].map(np.any)].drop([first, second]).sort_index()
+        assert between == usable["vector"].map(lambda v: np.linalg.norm(v - middle)).idxmin()
+        for step, segment in enumerate((first, between, second)):
+            w, got = windows.loc[segment], rows[rows["step"] == step].sort_values("pos")
+            want = notes[(notes["seq_id"] == w["seq_id"]) & notes["bar"].between(w["first_bar"], w["first_bar"] + 15)].sort_values("pos")
+            assert got["pos"].tolist() == want["pos"].tolist()
+            for side in ("start", "end"):
+                share = ((want[side] - w["start"]) / (w["end"] - w["start"])).clip(0, 1)
+                assert np.allclose(got[side], 32 * (step + share))

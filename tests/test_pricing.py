@@ -1,5 +1,7 @@
 import json
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +152,11 @@ def test_hourly_volume_of_a_folder_of_part_files(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/price_requests.parquet").repartition(3).write.parquet(str(tmp_path / "price_requests.parquet"))
     parts = sorted(S.request_volume_by_hour(spark, str(tmp_path)).select("hour_start", "requests").collect())
     assert parts == sorted(S.request_volume_by_hour(spark, sf0001).select("hour_start", "requests").collect())
+
+
+def test_expected_prices_average_to_the_real_ones(spark, sf001):
+    out = P.listing_price_gaps(spark, sf001).toPandas()
+    listings = pd.read_parquet(f"{sf001}/car_listings.parquet")
+    assert sorted(out["listing_id"]) == sorted(listings["listing_id"])
+    assert np.isclose(out["expected_price"].mean(), listings["rental_price_per_day"].mean())
+    assert np.corrcoef(out["expected_price"], out["rental_price_per_day"])[0, 1] > 0.7

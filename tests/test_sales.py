@@ -145,3 +145,18 @@ def test_table_shapes_match_sql(spark, sf001):
     from quarry.plans import inventory
 
     assert_matches_sql(inventory.table_shapes(spark, sf001), inventory.TABLE_SHAPES_SQL, sf001)
+
+
+def test_missing_sales_follow_the_fitted_model(spark, sf001):
+    out = S.missing_sales_estimates(spark, sf001).toPandas()
+    terms = S.sales_linear_coefficients(spark, sf001).toPandas().set_index("term")["coefficient"]
+    sales = pd.read_parquet(f"{sf001}/store_sales.parquet")
+    kept = S.sales_outlier_trim(spark, sf001).toPandas()
+    assert len(out) == sales["weekly_sales"].isna().sum()
+    want = terms["intercept"]
+    for m in S.MEASURES:
+        want = want + terms[f"num__{m}"] * (out[m] - kept[m].mean()) / kept[m].std(ddof=0)
+    for c in S.LEVEL_COLUMNS:
+        want = want + out[c].map(lambda x, c=c: terms.get(f"cat__{c}_{x}", 0.0))
+    assert np.allclose(out["estimated_sales"], want, equal_nan=True)
+    assert out["estimated_sales"].notna().any()

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
@@ -21,16 +22,22 @@ def test_exact_quantile_matches_numpy(spark_session_for_hypothesis, values):
             assert got[c] is None
 
 
-def test_exact_quantile_uses_bracket_on_large_groups(spark):
+def test_exact_quantiles_across_ranges(spark):
     rng = np.random.default_rng(3)
-    xs = rng.normal(size=3000).round(3)
-    df = spark.createDataFrame([(int(i % 2), float(x)) for i, x in enumerate(xs)], "k int, v double")
-    out = S.exact_quantiles(df, "v", [0.1, 0.5, 0.9], keys=["k"], accuracy=200).collect()
-    cols = S.quantile_columns([0.1, 0.5, 0.9])
-    for r in out:
-        part = xs[r["k"]::2]
-        for q, c in cols.items():
-            assert abs(r[c] - float(np.quantile(part, q))) < 1e-9
+    smooth, tied = rng.normal(size=20_000), (rng.random(20_000) < 0.17).astype(float)
+    frame = spark.createDataFrame(pd.DataFrame({"k": ["smooth"] * 20_000 + ["tied"] * 20_000, "v": np.append(smooth, tied)}))
+    rows = frame.union(spark.createDataFrame([(None, 2.0), ("empty", None)], frame.schema))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that a group spans several ranges
+    try:
+        out = {r["k"]: r for r in S.exact_quantiles(rows, "v", [0.1, 0.5, 0.83, 0.9], keys=["k"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    for q, c in S.quantile_columns([0.1, 0.5, 0.83, 0.9]).items():
+        assert abs(out["smooth"][c] - np.quantile(smooth, q)) < 1e-12
+        assert abs(out["tied"][c] - np.quantile(tied, q)) < 1e-12
+        assert out[None][c] == 2.0 and out["empty"][c] is None
+    assert out["empty"]["n"] == 0
 
 
 def test_pairwise_correlation_constant_and_sparse(spark):

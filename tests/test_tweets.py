@@ -122,3 +122,11 @@ def test_classifier_study_bounds(spark, sf001):
         assert math.isfinite(r["loss"])
         if r["split"] == "validation":
             assert r["accuracy"] >= 0.75
+
+
+def test_texts_are_scored_by_their_words_alone(spark, sf001):
+    scored = W.disaster_text_scoring(spark, sf001).toPandas().set_index("id")
+    tweets = W.clean_tweets(spark, sf001).toPandas().dropna(subset=["clean_text"]).set_index("id").join(scored)
+    assert len(tweets) == len(scored) and tweets["probability"].between(0, 1).all()
+    assert (tweets.groupby("clean_text")["probability"].agg(np.ptp) < 1e-9).all()
+    assert (tweets["is_disaster"] == (tweets["target"] == 1)).mean() >= 0.75
