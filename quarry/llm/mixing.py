@@ -42,43 +42,56 @@ def cycled_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     return sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")))
 
 
-def _chance(seed: Column | int, key: str) -> Column:
+def _chance(seed: Column | int, key: Column) -> Column:
     """A number from 0 to 1, spread evenly and fixed by ``key`` and ``seed``."""
     seed = seed if isinstance(seed, Column) else F.lit(seed)
-    return F.shiftrightunsigned(F.xxhash64(F.col(key), seed), 11) / F.lit(float(2**53))
+    return F.shiftrightunsigned(F.xxhash64(key, seed), 11) / F.lit(float(2**53))
 
 
-def mix_sizes(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
-              most_repeats: float = 2.0, id_column: str = "doc_id", source_column: str = "source",
-              text_column: str = "text") -> DataFrame:
-    """How often the mix takes each document so that every source comes near its target size in words.
+def _sizes_and_rates(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
+                     most_repeats: float = 2.0, id_column: str = "doc_id", source_column: str = "source",
+                     text_column: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The size of every document, and one row per source that says how often its documents are taken.
 
-    Returns ``doc_id``, ``size``, ``source_size``, ``target`` (of its source), ``copies`` and ``taken`` (words, repeats
-    counted).  The rate of a source is its target over its size.  Each document is taken ``floor(rate)`` times, and once
-    more if a number hashed from its id and a seed is below the rate's fraction.  Of 32 seeds, each source uses the one
-    whose words come nearest its target, so that a few long documents cannot pull a small source off.
-
-    Sizes are counted once and kept as a narrow table.  A null source is a source of its own; a null or empty text has
-    size 0.  Copies of a row share its fate.  Reruns agree, in whatever order rows come.
+    Both are kept as narrow tables, so that texts are read once and Spark knows how small the second one is.
     """
-    path = run_dir(docs.sparkSession, "mixing")
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "mixing")
     (docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                 count_words(F.col(text_column)).alias("size")).write.parquet(path))
-    sizes = docs.sparkSession.read.parquet(path)
+                 count_words(F.col(text_column)).alias("size")).write.parquet(f"{folder}/sizes"))
+    sizes = spark.read.parquet(f"{folder}/sizes")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     rates = (target_sizes(cycled_weights(sources, weights), share, most_repeats)
              .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
     rates = rates.withColumn("whole", F.floor("rate")).withColumn("fraction", F.col("rate") - F.col("whole"))
-    rated = _by_source(sizes, rates)
-    totals = rated.groupBy("source").agg(*[
-        F.sum(F.when(_chance(seed, "doc_id") < F.col("fraction"), F.col("size")).otherwise(0)).alias(f"s{seed}")
+    totals = _by_source(sizes, rates).groupBy("source").agg(*[
+        F.sum(F.when(_chance(seed, F.col("doc_id")) < F.col("fraction"), F.col("size")).otherwise(0)).alias(f"s{seed}")
         for seed in range(_SEEDS)])
     offs = F.array(*[F.struct(F.abs(F.col(f"s{seed}") - F.col("fraction") * F.col("source_size")).alias("off"),
                               F.lit(seed).alias("seed")) for seed in range(_SEEDS)])
-    seeded = _by_source(rates, totals).withColumn("seed", F.array_min(offs)["seed"])
-    copies = F.col("whole") + (_chance(F.col("seed"), "doc_id") < F.col("fraction")).cast("long")
-    return (_by_source(sizes, seeded.select("source", "source_size", "target", "whole", "fraction", "seed"))
-            .withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size"))
+    (_by_source(rates, totals).withColumn("seed", F.array_min(offs)["seed"])
+     .select("source", "source_size", "target", "whole", "fraction", "seed").write.parquet(f"{folder}/rates"))
+    return sizes, spark.read.parquet(f"{folder}/rates")
+
+
+def _copies() -> Column:
+    return F.col("whole") + (_chance(F.col("seed"), F.col("doc_id")) < F.col("fraction")).cast("long")
+
+
+def mix_sizes(docs: DataFrame, **options) -> DataFrame:
+    """How often the mix takes each document so that every source comes near its target size in words.
+
+    Returns ``doc_id``, ``size``, ``source_size``, ``target`` (of its source), ``copies`` and ``taken`` (words, repeats
+    counted).  The rate of a source is its target over its size.  Each document is taken ``floor(rate)`` times, and once
+    more if a number hashed from its id and a seed is below the rate's fraction.  Of 32 seeds, each source uses the one
+    whose words come nearest its target, so that a few long documents cannot pull a small source off.
+
+    ``options``: ``weights`` that sources take in turn (5, 2, 1), ``share`` of all sizes to take (1.5), ``most_repeats`` of
+    a source (2), and ``id_column``, ``source_column`` and ``text_column``.  A null source is a source of its own; a null or
+    empty text has size 0.  Copies of a row share its fate.  Reruns agree, in whatever order rows come.
+    """
+    sizes, rates = _sizes_and_rates(docs, **options)
+    return (_by_source(sizes, rates).withColumn("copies", _copies())
+            .withColumn("taken", F.col("copies") * F.col("size"))
             .select("doc_id", "size", "source_size", "target", "copies", "taken"))
 
 
@@ -88,8 +101,8 @@ def _by_source(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, left["source"].eqNullSafe(right["right_source"])).drop("right_source")
 
 
-def mixed_documents(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", **options) -> DataFrame:
     """The rows of ``docs``, each as often as ``mix_sizes`` takes it, with their columns unchanged."""
-    copies = mix_sizes(docs, id_column=id_column, **options).select(F.col("doc_id").alias("mixed_id"), "copies").distinct()
-    repeated = docs.join(copies, docs[id_column].eqNullSafe(copies["mixed_id"]))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns])
+    _, rates = _sizes_and_rates(docs, id_column=id_column, source_column=source_column, **options)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"))
+    return _by_source(rows, rates).select(F.inline(F.array_repeat("row", _copies().cast("int"))))

@@ -17,7 +17,8 @@ from quarry.llm.tokens import encoder
 from quarry.llm.words import text_slices
 
 _SLICE_BYTES = 2 << 20
-_GROUP_DOCS = 20_000
+_GROUP_DOCS = 20_000  # documents packed together, and below it the bytes of their texts
+_GROUP_BYTES = 128 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int, id_column: str = "doc_id",
@@ -84,7 +85,8 @@ def pack_pieces(pieces: DataFrame, length: int, groups: int) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 2048, id_column: str = "doc_id",
                    text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """Pack all documents into as few sequences of at most ``length`` ids as exchanges between sequences can reach."""
-    groups = max(1, -(-docs.count() // _GROUP_DOCS))
+    count, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0))).first()
+    groups = max(1, -(-count // _GROUP_DOCS), -(-size // _GROUP_BYTES))
     return pack_pieces(cut_pieces(docs, tokenizer_file, end_id, length, id_column, text_column, with_ids), length, groups)
 
 

@@ -200,9 +200,11 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.5, support: int =
     _cue_counts(rows, cues).write.parquet(f"{folder}/totals")
     names = _trusted_names(mentions, docs.sparkSession.read.parquet(f"{folder}/totals"), folder, confidence, support)
     learned = (mentions.filter("kind is null").drop("kind").join(names, "name").groupBy("id", "row_key")
-               .agg(F.collect_set(F.struct("kind", "start", "end")).alias("learned")))
-    return (per_doc.select("id", "row_key", F.col("spans").alias("fixed")).join(learned, ["id", "row_key"], "left")
-            .withColumn("learned", F.coalesce("learned", F.array().cast(f"array<{_SPAN}>")))
+               .agg(F.collect_set(F.struct("kind", "start", "end")).alias("learned"))
+               .toDF("learned_id", "learned_key", "learned"))
+    same_row = F.col("id").eqNullSafe(F.col("learned_id")) & (F.col("row_key") == F.col("learned_key"))
+    return (per_doc.select("id", "row_key", F.col("spans").alias("fixed")).join(learned, same_row, "left")
+            .drop("learned_id", "learned_key").withColumn("learned", F.coalesce("learned", F.array().cast(f"array<{_SPAN}>")))
             .withColumnRenamed("id", "doc_id"))
 
 

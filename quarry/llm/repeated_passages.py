@@ -122,8 +122,9 @@ def without_repeated_passages(docs: DataFrame, length: int = 35, id_column: str
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // _BUCKET_BYTES
     path = run_dir(docs.sparkSession, "repeated_passages")
-    repeated_windows(rows.filter("id is not null and text is not null"), length, buckets).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path).dropDuplicates(["id", "row_key"])
+    repeated_windows(rows.filter("text is not null").fillna(0, ["id"]), length, buckets).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path).dropDuplicates(["id", "row_key"]).toDF("found_id", "found_key", "repeated")
+    same_row = (F.coalesce("id", F.lit(0)) == F.col("found_id")) & (F.col("row_key") == F.col("found_key"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,6 +154,6 @@ def without_repeated_passages(docs: DataFrame, length: int = 35, id_column: str
                 yield pa.record_batch({"id": part.column("id"), "n_words": np.diff(words.first).astype(np.int64),
                                        "n_removed": np.diff(removed), "kept_text": pa.array(kept, pa.binary()).cast(pa.string())})
 
-    return (rows.join(found, ["id", "row_key"], "left").select("id", "text", "repeated")
+    return (rows.join(found, same_row, "left").select("id", "text", "repeated")
             .mapInArrow(remove, "id long, n_words long, n_removed long, kept_text string")
             .withColumnRenamed("id", id_column))

@@ -146,8 +146,12 @@ def test_mixture_meets_targets(docs):
     assert sum(target.values()) == pytest.approx(1.5 * sum(size.values()))
     assert all(target[s] <= 2 * size[s] + 1e-6 for s in size)
     assert mixed == as_dict(mixing.mix_sizes(docs.repartition(3)))
-    copies = Counter(r.doc_id for r in mixing.mixed_documents(docs).collect())
-    assert copies == Counter({d: r.copies for d, r in mixed.items() if r.copies})
+    for share in (1.5, 0.4):
+        planned = {d: r.copies for d, r in as_dict(mixing.mix_sizes(docs, share=share)).items()}
+        assert share > 1 or 0 in planned.values()
+        result = mixing.mixed_documents(docs, share=share)
+        assert result.columns == docs.columns
+        assert Counter(r.doc_id for r in result.collect()) == Counter({d: n for d, n in planned.items() if n})
 
 
 def test_fixed_spans_follow_plain_patterns():
