@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from quarry.functions.scalar import array_mean, parse_decimal, request_url
 from quarry.operators.extract import extract_cards, first_attribute, latest_per_key, split_coordinates
 from quarry.session import run_dir
-from quarry.sources.tables import read_table, write_csv, write_json_feed, write_table
+from quarry.sources.tables import read_table, versions, write_csv, write_json_feed, write_table
 
 GEOCODE_TEMPLATE = "https://geo.example/search?q={}&country=france&format=json"
 # Fields of a hotel card: (tag or None, class, attribute or None).
@@ -222,7 +222,9 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def hotel_records_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hotel card once per (location, url), with its detail page's coordinates."""
     pages = distinct_pages(load(spark, tables_dir, "search_pages"))
-    cards = hotel_cards_of(pages, with_page_url=True)
+    path = f"{run_dir(spark, 'hotel_cards')}/cards"
+    hotel_cards_of(pages, with_page_url=True).write.parquet(path)  # pages are parsed once; cards are read twice below
+    cards = spark.read.parquet(path)
     by_loc_url = Window.partitionBy("location", "url").orderBy("page_url", "position")
     linked = cards.filter(F.col("url").isNotNull()).withColumn("_rn", F.row_number().over(by_loc_url)).filter(
         F.col("_rn") == 1).drop("_rn")
@@ -236,9 +238,12 @@ def hotel_records_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return located.select(*cols, "lat", "lon").unionByName(bare)
 
 
-def hotel_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The crawl's record feed, written as JSON Lines replacing the previous feed, and read back."""
-    path = write_json_feed(hotel_records_of(spark, tables_dir), f"{run_dir(spark, 'hotel_records')}/feed")
+def hotel_records(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
+    """The crawl's record feed, written as JSON Lines and read back.
+
+    It becomes the newest version of the feed at ``feed``; without a path, a new feed is begun.
+    """
+    path = write_json_feed(hotel_records_of(spark, tables_dir), feed or f"{run_dir(spark, 'hotel_records')}/feed")
     schema = "location string, name string, url string, score double, description string, lat double, lon double"
     return spark.read.schema(schema).json(path)
 
@@ -261,15 +266,20 @@ def destination_rows(spark: SparkSession, tables_dir: str, records: DataFrame |
     return hotels.join(forecasts, "city", "left").join(coords, "city", "left").select(*DESTINATION_COLUMNS)
 
 
-def destination_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the destination table and publish it: CSV, a new warehouse table and the record feed."""
+def destination_table_build(spark: SparkSession, tables_dir: str, table_name: str | None = None) -> DataFrame:
+    """Build the destination table and publish it: CSV, a new warehouse table and the record feed.
+
+    Fails, before any work, if a table called ``table_name`` exists; without a name, the table gets a new one.
+    """
     out = run_dir(spark, "destination_table_build")
+    name = table_name or "destinations_" + out.rsplit("/", 1)[-1]
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"table {name} exists")
     records = hotel_records_of(spark, tables_dir)
     feed = write_json_feed(records, f"{out}/hotel_records")
     feed_schema = "location string, name string, url string, score double, description string, lat double, lon double"
     table = destination_rows(spark, tables_dir, spark.read.schema(feed_schema).json(feed))
     stored = f"{out}/warehouse/destinations"
-    name = "destinations_" + out.rsplit("/", 1)[-1]
     write_table(table, name, stored)
     write_csv(spark.table(name), f"{out}/destinations_csv")
     return spark.table(name)
@@ -384,8 +394,8 @@ def refresh_forecast_table(spark: SparkSession, replies: DataFrame, table_dir: s
         chunk = pending[start:start + size]
         batch = replies.filter(day.isin([d for d, _ in chunk]))
         merged = merge_forecasts(state, batch)
-        version += 1
-        merged.write.mode("overwrite").parquet(f"{state_root}/v={version}")
+        version = max([version, *versions(spark, state_root)]) + 1  # passes over what a stopped run left
+        merged.write.parquet(f"{state_root}/v={version}")
         spark.createDataFrame([(version, *row) for row in chunk], "version int, day date, digest string").coalesce(
             1).write.mode("append").parquet(log_path)
         state = spark.read.parquet(f"{state_root}/v={version}")
@@ -395,8 +405,10 @@ def refresh_forecast_table(spark: SparkSession, replies: DataFrame, table_dir: s
     return state.select(*FORECAST_TABLE_COLUMNS)
 
 
-def forecast_refresh_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep a per-city table of the latest usable forecast, merging the stored replies by day."""
+def forecast_refresh_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Keep a per-city table of the latest usable forecast, merging the stored replies by day.
+
+    The table at ``table_dir`` is carried on from earlier runs; without a path, a new one is begun.
+    """
     replies = load(spark, tables_dir, "api_responses")
-    return refresh_forecast_table(spark, replies, f"{run_dir(spark, 'forecast_refresh_upsert')}/table",
-                                  days_per_batch=None)
+    return refresh_forecast_table(spark, replies, table_dir or f"{run_dir(spark, 'forecast_refresh_upsert')}/table")

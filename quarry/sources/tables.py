@@ -45,14 +45,33 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def write_json_feed(df: DataFrame, path: str) -> str:
-    """Replace the previous record feed at ``path`` with ``df`` as JSON Lines.
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the versions ``v=<number>`` that stand under ``root``, complete or not."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
 
-    Replacing is the point of a feed, so an existing feed at ``path`` is
-    overwritten; the jobs of this package write feeds into their own run folders.
-    """
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-    return path
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """Where the next version under ``root`` goes.  Earlier ones stay, so nothing that a reader has open is removed."""
+    return f"{root}/v={max(versions(spark, root), default=-1) + 1}"
+
+
+def newest_version(spark: SparkSession, root: str) -> str:
+    """The newest version under ``root`` that was written to its end."""
+    files = spark._jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    for number in reversed(versions(spark, root)):
+        if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/v={number}/_SUCCESS")):
+            return f"{root}/v={number}"
+    raise FileNotFoundError(f"no complete version under {root}")
+
+
+def write_json_feed(df: DataFrame, path: str) -> str:
+    """Write ``df`` as JSON Lines as the newest version of the record feed at ``path``; returns the version's folder."""
+    version = next_version(df.sparkSession, path)
+    df.write.option("ignoreNullFields", False).json(version)
+    return version
 
 
 def flatten_lists_to_json(df: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ executors and saved with the checkpoint, so each micro-batch only probes its
 own keys.  (For very large id sets use the RocksDB state store provider,
 which ``quarry.session.build_session`` sets.)
 
-Each micro-batch's output replaces the folder ``<sink>/batch_id=<id>``, so a
-batch replayed after a failure rewrites the same rows: the sink holds each
-request exactly once across restarts.
+Priced requests go to Spark's file sink, whose log names the files of each
+finished micro-batch: a batch replayed after a failure counts once, so the sink
+holds each request exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quarry.ml.registry import model_exists
 from quarry.plans import pricing
 from quarry.session import run_dir
-from quarry.sources.tables import table_path
+from quarry.sources.tables import newest_version, next_version, table_path
 
 
 def request_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files: int | None = None
@@ -44,31 +44,21 @@ def request_files(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     return (path.toString(), "*.parquet") if whole else (tables_dir, path.getName())
 
 
-def write_each_batch(sink: str, transform: Callable[[DataFrame], DataFrame]):
-    """A foreachBatch function writing each batch's rows to its own replaceable folder."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    return handle
-
-
 def run_request_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str,
                        transform: Callable[[DataFrame], DataFrame], glob: str = "*.parquet",
                        max_files: int | None = None) -> None:
     """Process all available request files once, then stop; a rerun resumes from ``checkpoint``."""
-    stream = request_stream(spark, folder, glob, max_files)
-    query = (stream.writeStream.foreachBatch(write_each_batch(sink, transform))
+    query = (transform(request_stream(spark, folder, glob, max_files)).writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).drop("batch_id")
+    return spark.read.parquet(sink)
 
 
 def pricing_transform(spark: SparkSession, model_path: str) -> Callable[[DataFrame], DataFrame]:
-    """Conform and price a batch of first arrivals with the saved model (loaded once, here)."""
+    """Conform and price first arrivals with the saved model (loaded once, here)."""
     model, _, _ = pricing.load_model(spark, model_path)
 
     def price(batch: DataFrame) -> DataFrame:
@@ -79,17 +69,18 @@ def pricing_transform(spark: SparkSession, model_path: str) -> Callable[[DataFra
     return price
 
 
-def price_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_request_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Price requests continuously as they arrive; the final sink holds each request once.
 
     The stream reads the request table's files, prices each micro-batch with
-    the saved price model and appends to a sink in a new run folder, with its
-    checkpoint beside it.  It processes everything available and stops.
+    the saved price model and appends to a sink in the folder ``work`` (a new
+    one by default), with its checkpoint beside it.  It processes everything
+    available and stops; a later run with the same folder goes on from there.
     """
     path = pricing.model_path(spark, tables_dir)
     if not model_exists(spark, path):
         pricing.price_model_training(spark, tables_dir)
-    work = run_dir(spark, "price_request_stream")
+    work = work or run_dir(spark, "price_request_stream")
     folder, glob = request_files(spark, tables_dir)
     run_request_stream(spark, folder, f"{work}/sink", f"{work}/checkpoint", pricing_transform(spark, path), glob=glob)
     return read_sink(spark, f"{work}/sink")
@@ -105,7 +96,7 @@ def hourly_volume(requests: DataFrame, late_after_seconds: int = 3600) -> DataFr
 
 def run_hourly_volume(spark: SparkSession, folder: str, table: str, checkpoint: str, glob: str = "*.parquet",
                       max_files: int | None = None) -> None:
-    """Maintain the hourly volume table from the request stream (complete result rewritten per batch).
+    """Maintain the hourly volume table from the request stream; each batch writes a new, complete version of it.
 
     The aggregation state holds one row per hour, so it grows with the time
     span only; the state store restores it on restart, so nothing is counted
@@ -114,19 +105,22 @@ def run_hourly_volume(spark: SparkSession, folder: str, table: str, checkpoint:
     counts = hourly_volume(request_stream(spark, folder, glob, max_files))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.parquet(next_version(batch.sparkSession, table))
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(replace)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def request_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests per hour of sending time over the request stream, late arrivals included."""
-    work = run_dir(spark, "request_volume_by_hour")
+def request_volume_by_hour(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Requests per hour of sending time over the request stream, late arrivals included.
+
+    The table and its checkpoint stand in the folder ``work``, a new one by default; a later run goes on from there.
+    """
+    work = work or run_dir(spark, "request_volume_by_hour")
     folder, glob = request_files(spark, tables_dir)
     run_hourly_volume(spark, folder, f"{work}/hourly", f"{work}/checkpoint", glob=glob)
-    return spark.read.parquet(f"{work}/hourly")
+    return spark.read.parquet(newest_version(spark, f"{work}/hourly"))
 
 
 REQUEST_VOLUME_BY_HOUR_SQL = """

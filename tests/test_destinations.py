@@ -3,9 +3,11 @@ from urllib.parse import urljoin
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import destinations as D
+from quarry.sources.tables import newest_version, versions
 from tests.conftest import assert_matches_sql
 
 
@@ -179,3 +181,18 @@ def test_nested_and_unclosed_cards_each_give_a_row(spark):
 def test_forecast_reliability_matches_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_matches_sql(D.forecast_reliability(spark, d), D.FORECAST_RELIABILITY_SQL, d)
+
+
+def test_named_outputs_are_renewed_refused_or_carried_on(spark, sf0001, tmp_path):
+    feed = str(tmp_path / "feed")
+    first = D.hotel_records(spark, sf0001, feed).count()
+    assert first and D.hotel_records(spark, sf0001, feed).count() == first
+    assert spark.read.json(newest_version(spark, feed)).count() == first and versions(spark, feed) == [0, 1]
+    table = D.destination_table_build(spark, sf0001, "destinations_named_in_test")
+    assert table.columns == list(D.DESTINATION_COLUMNS)
+    with pytest.raises(ValueError, match="exists"):
+        D.destination_table_build(spark, sf0001, "destinations_named_in_test")
+    spark.sql("DROP TABLE destinations_named_in_test")
+    merged = [sorted(map(repr, D.forecast_refresh_upsert(spark, sf0001, str(tmp_path / "forecasts")).collect())) for _ in range(2)]
+    assert merged[0] == merged[1]
+    assert spark.read.parquet(str(tmp_path / "forecasts" / "log")).select("version").distinct().count() == 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.ml.registry import load_model
 from quarry.plans import pricing as P
+from quarry.sources.tables import newest_version
 from quarry.streaming import requests as S
 from tests.conftest import assert_matches_sql
 
@@ -130,7 +131,7 @@ def test_hourly_volume_restart_counts_once(spark, sf001, tmp_path):
         if i in (1, 3):
             S.run_hourly_volume(spark, staged, table, ck, max_files=1)
     S.run_hourly_volume(spark, staged, table, ck, max_files=1)
-    got = {r["hour_start"]: (r["requests"], r["late_requests"]) for r in spark.read.parquet(table).collect()}
+    got = {r["hour_start"]: (r["requests"], r["late_requests"]) for r in spark.read.parquet(newest_version(spark, table)).collect()}
     pdf = spark.read.parquet(staged).dropDuplicates(["request_id"]).toPandas()
     pdf["hour"] = pdf["sent_at"].dt.floor("h")
     late = (pdf["received_at"] - pdf["sent_at"]).dt.total_seconds() > 3600
@@ -160,3 +161,11 @@ def test_expected_prices_average_to_the_real_ones(spark, sf001):
     assert sorted(out["listing_id"]) == sorted(listings["listing_id"])
     assert np.isclose(out["expected_price"].mean(), listings["rental_price_per_day"].mean())
     assert np.corrcoef(out["expected_price"], out["rental_price_per_day"])[0, 1] > 0.7
+
+
+def test_named_streams_go_on_from_their_last_run(spark, sf0001, tmp_path):
+    requests = spark.read.parquet(f"{sf0001}/price_requests.parquet").select("request_id").distinct().count()
+    for _ in range(2):
+        assert S.price_request_stream(spark, sf0001, str(tmp_path / "prices")).count() == requests
+        hours = S.request_volume_by_hour(spark, sf0001, str(tmp_path / "hours"))
+        assert hours.agg(F.sum("requests")).first()[0] == requests

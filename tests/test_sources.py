@@ -28,6 +28,7 @@ def test_json_feed_replaces_previous(spark, tmp_path):
     path = str(tmp_path / "feed")
     S.write_json_feed(spark.createDataFrame([(1, "a"), (2, None)], "k int, v string"), path)
     S.write_json_feed(spark.createDataFrame([(3, "c")], "k int, v string"), path)
+    path = S.newest_version(spark, path)
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
     assert [tuple(r) for r in S.read_json(spark, path, schema).collect()] == [(3, "c")]
 
