@@ -204,6 +204,20 @@ def test_conversations_are_rebuilt_from_quotes(spark):
     assert found[2].text == "Monday suits me." and found[3].text == "See you then." and found[6].text is None
 
 
+def test_repeated_texts_stay_in_their_conversations(spark):
+    # Made-up exchanges: one is copied word for word, two running at once share a short answer, one repeats a turn.
+    talk = ["Is the hall free?", "> Is the hall free?\nYes, it is.", "> Yes, it is.\n>> Is the hall free?\nGood."]
+    rows = [(10 * copy + i, 10 * copy + i, "x", text) for copy in range(30) for i, text in enumerate(talk)]
+    rows += [(1000, 1000, "x", "The red one is sold."), (1001, 1001, "x", "The blue one is sold."),
+             (1002, 1002, "x", "> The red one is sold.\nThanks."), (1003, 1003, "x", "> The blue one is sold.\nThanks."),
+             (1004, 1004, "x", "Thanks.\nAnd a stranger's list."), (1005, 1005, "x", "> Thanks.\n>> The red one is sold.\nBye."),
+             (1006, 1006, "x", "> Thanks.\nAt last."), (1007, 1007, "x", "> At last.\nThanks."), (1008, 1008, "x", "> Thanks.\nOver.")]
+    found = as_dict(quotations.conversations(spark.createDataFrame(rows, "message_id int, sent int, role string, text string")), "message_id")
+    assert all((found[k].conversation_id, found[k].turn) == (k // 10 * 10, k % 10) for k in found if k < 1000)
+    assert {k: found[k].parent_id for k in range(1000, 1009)} == {
+        1000: None, 1001: None, 1002: 1000, 1003: 1001, 1004: None, 1005: 1002, 1006: 1003, 1007: 1006, 1008: 1007}
+
+
 def test_empty_tables(docs, spark):
     none, file = docs.limit(0), default_tokenizer("word_bpe_49k.json")
     for operator in (simhash.near_duplicates, repeated_passages.without_repeated_passages, mixing.mix_sizes,
