@@ -100,22 +100,24 @@ def reply_links(messages: DataFrame, folder: str) -> DataFrame:
 def first_messages(links: DataFrame, folder: str) -> DataFrame:
     """For every reply in ``links``: ``parent_id``, the first message of its conversation and the replies from there.
 
-    Each round doubles how far every message sees, so a chain of a million replies takes twenty rounds.  Each is written
-    to ``folder``.
+    Each round doubles how far every message sees, so a chain of a million replies takes some twenty rounds.  A message that
+    sees the first one is done and takes no part in further rounds.  Each is written to ``folder``.
     """
-    spark, before, rounds = links.sparkSession, None, 0
-    seen = links.select("id", "parent_id", F.col("parent_id").alias("first_id"), F.lit(1).cast("long").alias("turn"))
+    spark, rounds = links.sparkSession, 0
+    links.select("id", "parent_id", F.col("parent_id").alias("first_id"), F.lit(1).cast("long").alias("turn"),
+                 F.lit(False).alias("done")).write.parquet(f"{folder}/0")
     while True:
-        seen.write.parquet(f"{folder}/{rounds}")
-        seen = spark.read.parquet(f"{folder}/{rounds}")
-        now = seen.agg(F.sum("turn")).first()[0]
-        if now == before:
-            return seen
-        before, rounds = now, rounds + 1
-        further = seen.select(F.col("id").alias("first_id"), F.col("first_id").alias("next_id"), F.col("turn").alias("more"))
-        seen = seen.join(further, "first_id", "left").select(
+        done = spark.read.parquet(*(f"{folder}/{r}" for r in range(rounds + 1))).filter("done")
+        left = spark.read.parquet(f"{folder}/{rounds}").filter("not done")
+        if left.isEmpty():
+            return done.drop("done")
+        further = done.unionByName(left).select(F.col("id").alias("first_id"), F.col("first_id").alias("next_id"),
+                                                F.col("turn").alias("more"), F.col("done").alias("next_done"))
+        rounds += 1
+        left.join(further, "first_id", "left").select(
             "id", "parent_id", F.coalesce("next_id", "first_id").alias("first_id"),
-            (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"))
+            (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"),
+            F.coalesce("next_done", F.lit(True)).alias("done")).write.parquet(f"{folder}/{rounds}")
 
 
 def conversations(messages: DataFrame, id_column: str = "message_id", sent_column: str = "sent", role_column: str = "role",
