@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9]){12,}+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _NAME_END = re.compile(r"[A-Za-z0-9._/-]*+")
+_SPELLED = re.compile(r"[ (\[]{1,2}(?:at|At|AT)[ )\]]{1,2}[A-Za-z0-9-]++(?:(?:[ (\[]{1,2}(?:dot|Dot|DOT)[ )\]]{1,2}|\.)[A-Za-z0-9-]++)++")
+_GAP = re.compile(r"[ ()]{1,3}")
+_ENCLOSING = "()[]{}<>\"'«»“”‘’„"
+_LABEL_ENDS = ":=#"
+_APART = str.maketrans({**dict.fromkeys(_ENCLOSING, " "), **{c: c + " " for c in _LABEL_ENDS}})
 _SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -60,9 +66,22 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _names(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Other names with a digit and at least five letters or digits: what an unknown identifier may look like."""
-    taken = sorted((a, b) for _, a, b in spans)
+def _spelled_emails(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Addresses with their signs as words, such as ``jane at example dot org``, outside the sorted spans ``taken``."""
+    done, k = 0, 0
+    for found in _SPELLED.finditer(text):
+        start = found.start()
+        while k < len(taken) and taken[k][1] <= start:
+            done, k = max(done, taken[k][1]), k + 1
+        while start > done and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < found.start() and (k == len(taken) or taken[k][0] >= found.end()):
+            done = found.end()
+            yield start, done
+
+
+def _numbered(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Names with a digit, from left to right, outside the sorted spans ``taken``."""
     found, k = _DIGIT.search(text), 0
     while found:
         start = found.start()
@@ -76,22 +95,50 @@ def _names(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int,
             while start > low and (text[start - 1].isascii() and text[start - 1].isalnum() or text[start - 1] in "._/-"):
                 start -= 1
             name = text[start:end].strip("._/-")
-            if sum(map(str.isalnum, name)) >= 5:
-                start = text.index(name, start)
-                yield start, start + len(name)
+            start = text.index(name, start)
+            yield start, start + len(name)
         found = _DIGIT.search(text, max(end, found.end()))
 
 
+def _names(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """What an unknown identifier may look like, outside ``spans``.
+
+    These are spelled-out addresses, and runs of names with a digit, with spaces and round brackets between them and at
+    least five letters or digits in all.
+    """
+    taken = sorted((a, b) for _, a, b in spans)
+    spelled = list(_spelled_emails(text, taken))
+    yield from spelled
+    run = None
+    for start, end in [*_numbered(text, sorted(taken + spelled)), (len(text) + 1, 0)]:
+        if run and _GAP.fullmatch(text, run[1], start):
+            run = run[0], end
+            continue
+        if run and sum(map(str.isalnum, text[run[0]:run[1]])) >= 5:
+            opened = text[run[0] - 1:run[0]] == "(" and ")" in text[run[0]:run[1]]
+            yield run[0] - opened, run[1]
+        run = start, end
+
+
 def _cues(text: str, start: int) -> list[bytes]:
-    """Up to two words right before ``start``, the nearest first; none if it is part of a longer word."""
+    """Up to two words right before ``start``, the nearest first; none if it is part of a longer word.
+
+    Brackets and quotation marks count as spaces, and a colon, equals or number sign ends a word.
+    """
     low = max(0, start - _CUE_REACH)
-    before = text[low:start].encode()
+    before = text[low:start].translate(_APART).encode()
     if not before or before[-1:].strip():
         return []
     words = before.split()[1 if low else 0:]
     return words[:-3:-1]
 
 
+def _words_apart(texts: pa.Array) -> pa.Array:
+    """Texts in which words end where they do for ``_cues``."""
+    spaced = pc.replace_substring_regex(texts, f"[{re.escape(_ENCLOSING)}]", " ")
+    return pc.replace_substring_regex(spaced, f"([{_LABEL_ENDS}])", r"\1 ")
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: its fixed spans, and all mentions (fixed spans and other names) with hashes of their cues."""
 
@@ -142,7 +189,7 @@ def _cue_counts(docs: DataFrame, cues: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE_BYTES):
-                found = find_words(part.column("text"))
+                found = find_words(_words_apart(part.column("text")))
                 hashes = word_hashes(found)
                 starts = np.setdiff1d(np.arange(max(0, len(hashes) - 1)), found.first[1:] - 1)
                 both = np.concatenate([hashes, range_hashes(hashes, starts, starts + 2)])

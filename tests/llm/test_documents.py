@@ -175,6 +175,18 @@ def test_cues_lead_to_identifiers_of_other_forms(spark):
     assert masked[11].text == "so ring me on <phone> today" and masked[20].text is None
 
 
+def test_cues_lead_to_spaced_bracketed_and_spelled_identifiers(spark):
+    # Invented numbers and addresses.
+    rows = [(i, f"please ring me on +44 123 456 {i:04d} now, Tel: +44 123 457 {i:04d}") for i in range(9)]
+    rows += [(20 + i, f"or write to me: jane{i}@example.org soon") for i in range(9)]
+    others = {40: ("so ring me on ", "020 7946 0958"), 41: ("so ring me on ", "(555) 123-4567"), 42: ("Tel:", "0044-1234567"),
+              43: ("Tel: \"", "0044-7654321"), 44: ("write to me: ", "jane at example dot org")}
+    rows += [(k, f"{before}{name}\" today") for k, (before, name) in others.items()]
+    found = as_dict(find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {k: [(s.kind, s.start, s.end) for s in found[k].learned] for k in others} == {
+        k: [("email" if k == 44 else "phone", len(before), len(before + name))] for k, (before, name) in others.items()}
+
+
 def test_grades_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in ("documents", "labels"))
     grades = labels.select("doc_id", F.col("quality").alias("grade"))
