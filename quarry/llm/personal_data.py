@@ -18,6 +18,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 _SLICE_BYTES = 1 << 20
 _FILTER_BITS = 24
+_HELD_CUES = 1 << 20  # counts that a task gathers before it hands them on
 _CUE_REACH = 200  # characters before a mention in which its cue words must begin
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -186,7 +187,12 @@ def _cue_counts(docs: DataFrame, cues: DataFrame) -> DataFrame:
     words = np.zeros(2 ** (_FILTER_BITS - 5), np.uint32)
     words[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).astype(np.uint32)
 
+    def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        cue, at = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
+        return cue, np.bincount(at, np.concatenate([t for _, t in held]), len(cue)).astype(np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE_BYTES):
                 found = find_words(_words_apart(part.column("text")))
@@ -195,8 +201,15 @@ def _cue_counts(docs: DataFrame, cues: DataFrame) -> DataFrame:
                 both = np.concatenate([hashes, range_hashes(hashes, starts, starts + 2)])
                 lead = both >> np.uint64(64 - _FILTER_BITS)
                 both = both[(words[lead >> np.uint64(5)] >> (lead & np.uint64(31)).astype(np.uint32)) & 1 > 0]
-                cue, total = np.unique(both, return_counts=True)
-                yield pa.record_batch({"cue": cue.view(np.int64), "total": total})
+                held.append(np.unique(both, return_counts=True))
+                if sum(len(c) for c, _ in held) > _HELD_CUES:
+                    held = [summed(held)]
+                    if len(held[0][0]) > _HELD_CUES // 2:
+                        yield pa.record_batch({"cue": held[0][0].view(np.int64), "total": held[0][1]})
+                        held = []
+        if held:
+            cue, total = summed(held)
+            yield pa.record_batch({"cue": cue.view(np.int64), "total": total})
 
     return (docs.select("text").mapInArrow(count, "cue long, total long").groupBy("cue").agg(F.sum("total").alias("total"))
             .join(cues, "cue", "left_semi"))
