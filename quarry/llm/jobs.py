@@ -5,6 +5,7 @@ Tokenizer files are read from the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.contamination import find_test_items
 from quarry.llm.grading import fit_grades, grade_documents
 from quarry.llm.mixing import mix_sizes
 from quarry.llm.packing import pack_documents
@@ -19,10 +21,12 @@ from quarry.llm.personal_data import KINDS, find_personal_data, spans_text
 from quarry.llm.repeated_passages import without_repeated_passages
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.token_files import default_tokenizer, read_token_files, write_token_files
+from quarry.llm.vector_codes import encode_vectors, fit_codebooks
 from quarry.llm.vector_dedup import near_vectors
 from quarry.llm.vector_search import top_products
+from quarry.llm.whitening import whiten
 from quarry.session import run_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, write_parquet
 
 TOKENIZER = "word_bpe_49k.json"
 KEEP_FROM = 0.65  # least probability of the top grade for a document to stay
@@ -105,3 +109,32 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's pieces stand in training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), default_tokenizer(TOKENIZER), end_id=0)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in 10-word passages of test items, and which items those are."""
+    found = find_test_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    listed = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(listed, 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the 32 widest components of all vectors, one row per component."""
+    found = whiten(read_table(spark, tables_dir, "embeddings"), components=32, scale=64.0, shift=1_000_000)
+    return (found.select("*", F.posexplode("whitened").alias("place", "value"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                    F.get("explained", "place").alias("explained"), "identity_error"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four one-byte codes, with its squared error, its label's, and a digest of the codebooks."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    books = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(str(int(x)) for x in books.ravel()).encode()).hexdigest()
+    coded = write_parquet(encode_vectors(vectors, books, ["vec_id", "label"]), f"{run_dir(spark, 'vector_codes')}/coded")
+    coded = spark.read.parquet(coded)
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
