@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.phrase_index import PhraseIndex
-from quarry.llm.words import Words, text_bytes, word_hashes
+from quarry.llm.words import Words, text_bytes, text_slices, word_hashes
 from quarry.session import run_dir
 
 _SHARD_WORDS = 1 << 19
 _BLOCK_WORDS = 1 << 21  # test words sent to all tasks at once: 16 MB
-_PIECE_BYTES = 1 << 21
+_PIECE_BYTES = 1 << 20
+_SLICE_BYTES = 4 << 20
 
 _FOLDED = np.zeros(256, np.uint8)  # what each byte counts as; 0 is a gap
 for _low, _high in ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)):
@@ -33,7 +34,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     The bytes are worked through in pieces that end between words, so a very long text needs no more room than others.
     """
     data, offsets = text_bytes(texts)
-    hashes, owners, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    hashes, sizes, at = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64), 0
     while at < len(data):
         to = min(at + _PIECE_BYTES, len(data))
         next_text = offsets[np.searchsorted(offsets, to)]
@@ -48,13 +49,15 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         opens[edges], closes[edges - 1] = inside[edges], inside[edges - 1]
         starts = np.flatnonzero(opens)
         hashes.append(word_hashes(Words(folded, starts, np.flatnonzero(closes) + 1, starts)))
-        owners.append(np.searchsorted(offsets, at + starts, "right") - 1)
+        first = np.searchsorted(offsets, at, "right") - 1
+        owners = np.searchsorted(offsets[first:], at + starts, "right") - 1
+        sizes[first : first + owners.max(initial=-1) + 1] += np.bincount(owners)
         at = to
-    return np.concatenate(hashes), np.bincount(np.concatenate(owners), minlength=len(texts))
+    return np.concatenate(hashes), sizes
 
 
 def index_documents(docs: DataFrame, folder: str, window: int, id_column: str, text_column: str) -> DataFrame:
-    """Write an FM-index for every ``_SHARD_WORDS`` words, with the documents that begin in it, to ``folder``.
+    """Write an FM-index for every few megabytes of text (``_SHARD_WORDS`` words at most), with the documents that begin in it, to ``folder``.
 
     A document that crosses the end of a shard is indexed there ``window - 1`` words further, so no passage is cut.
     ``row`` tells documents apart that share an id.
@@ -63,7 +66,7 @@ def index_documents(docs: DataFrame, folder: str, window: int, id_column: str, t
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "text", _SLICE_BYTES)):
             words, sizes = hashed_words(batch.column("text"))
             ends = np.cumsum(sizes)
             starts, rows = ends - sizes, row + np.arange(len(sizes))
