@@ -21,6 +21,7 @@ _SHARD_WORDS = 1 << 19
 _BLOCK_WORDS = 1 << 21  # test words sent to all tasks at once: 16 MB
 _PIECE_BYTES = 1 << 20
 _SLICE_BYTES = 4 << 20
+_GROUP_BYTES = 16 << 20
 
 _FOLDED = np.zeros(256, np.uint8)  # what each byte counts as; 0 is a gap
 for _low, _high in ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)):
@@ -84,7 +85,8 @@ def index_documents(docs: DataFrame, folder: str, window: int, id_column: str, t
                     "index": pa.array([index.to_bytes(rows=rows[first:last], skipped=begin - starts[first:last])], pa.binary())})
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    source.mapInArrow(build, f"documents array<struct<row:bigint,id:{id_type},n_words:bigint>>, index binary").write.parquet(folder)
+    shards = source.mapInArrow(build, f"documents array<struct<row:bigint,id:{id_type},n_words:bigint>>, index binary")
+    shards.write.option("parquet.block.size", _GROUP_BYTES).parquet(folder)  # a writer holds a whole row group in memory
     return docs.sparkSession.read.parquet(folder)
 
 
