@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.scalar import label_threshold, nan_to_null, round_even
+from quarry.operators.chains import chain_totals
 from quarry.operators.stats import exact_quantile_value, exact_quantiles, fixed_width_bins, quantile_columns, shares
 from quarry.session import run_dir
 from quarry.sources.tables import read_table, write_parquet
@@ -555,3 +556,50 @@ CHECKIN_TYPE_SHARES_SQL = """
 SELECT checkin_type, count(*) AS rentals, 100.0 * count(*) / sum(count(*)) OVER () AS share
 FROM rentals GROUP BY checkin_type
 """
+
+
+# ---------------------------------------------------------------- delay chains
+
+def car_delay_chains_of(rentals: DataFrame) -> DataFrame:
+    """Per car, the runs of late rentals that ended in a cancellation.
+
+    A chain starts with the late predecessor of a cancelled rental and goes back through predecessors while they are late
+    and of the same car.  Only late rentals take part in the search, as a table of pointers.
+    """
+    folder = run_dir(rentals.sparkSession, "car_delay_chains")
+    late = rentals.filter(F.col(DELAY) > 0).select("rental_id", "car_id", F.col(DELAY).alias("value"), PREVIOUS)
+    earlier = late.select(F.col("rental_id").alias("next"), F.col("car_id").alias("next_car"))
+    follows = (F.col(PREVIOUS) == F.col("next")) & (F.col("car_id") == F.col("next_car"))
+    first = late.filter(F.col(PREVIOUS).isNull()).withColumn("next", F.lit(None).cast("long"))
+    linked = late.filter(F.col(PREVIOUS).isNotNull()).join(earlier, follows, "left").drop("next_car").unionByName(first)
+    write_parquet(linked.select(F.col("rental_id").alias("id"), "next", "value", F.col("car_id").alias("late_car")), folder)
+    linked = rentals.sparkSession.read.parquet(folder)
+    canceled = rentals.filter((F.col("state") == "canceled") & F.col(PREVIOUS).isNotNull()).select("car_id", PREVIOUS)
+    ended = canceled.join(linked.select("id", "late_car"), (F.col(PREVIOUS) == F.col("id")) & (F.col("car_id") == F.col("late_car")))
+    return ended.select("id", "car_id").join(chain_totals(linked), "id").groupBy("car_id").agg(
+        F.count("*").alias("chains"), F.max("length").alias("longest_chain"), F.avg("length").alias("mean_length"),
+        F.max("most").alias("worst_delay"))
+
+
+def car_delay_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per car, how many runs of late returns ended in a cancellation, and how long they were."""
+    return car_delay_chains_of(load_rentals(spark, tables_dir))
+
+
+CAR_DELAY_CHAINS_SQL = """
+WITH RECURSIVE late AS (
+  SELECT rental_id, car_id, previous_ended_rental_id AS prev_id, delay_at_checkout_in_minutes AS delay
+  FROM rentals WHERE delay_at_checkout_in_minutes > 0 AND NOT isnan(delay_at_checkout_in_minutes)),
+walk AS (
+  SELECT c.rental_id AS chain, l.car_id, l.prev_id, l.delay, [l.rental_id] AS seen
+  FROM rentals c JOIN late l ON c.previous_ended_rental_id = l.rental_id AND c.car_id = l.car_id
+  WHERE c.state = 'canceled'
+  UNION ALL
+  SELECT w.chain, w.car_id, l.prev_id, l.delay, list_append(w.seen, l.rental_id)
+  FROM walk w JOIN late l ON w.prev_id = l.rental_id AND w.car_id = l.car_id
+  WHERE NOT list_contains(w.seen, l.rental_id)),
+chains AS (SELECT car_id, chain, count(*) AS length, max(delay) AS worst FROM walk GROUP BY car_id, chain)
+SELECT car_id, CAST(count(*) AS BIGINT) AS chains, CAST(max(length) AS BIGINT) AS longest_chain,
+       avg(length) AS mean_length, max(worst) AS worst_delay
+FROM chains GROUP BY car_id
+"""

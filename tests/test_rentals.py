@@ -17,6 +17,7 @@ SQL_CHECKED = [
     (R.rental_export_checks, R.RENTAL_EXPORT_CHECKS_SQL),
     (R.rental_chain_pairs, R.RENTAL_CHAIN_PAIRS_SQL),
     (R.delay_quartiles_exact, R.DELAY_QUARTILES_EXACT_SQL),
+    (R.car_delay_chains, R.CAR_DELAY_CHAINS_SQL),
 ]
 
 
