@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.scalar import NON_SPACE_RUN, char_count, clean_text, mean_word_length, word_count
 from quarry.ml.classifier import (EMBEDDING, LARGE, SMALL, NetShape, loss_and_accuracy, pooled_embedding,
@@ -23,12 +24,27 @@ from quarry.operators.stats import equal_width_histogram, gaussian_density, shar
 from quarry.operators.text import (ENGLISH_STOP_WORDS, drop_listed, encode_ids, fit_vocabulary, lemma_lexicon,
                                    lemmatize, pad_right, remove_stop_words, token_occurrences, vocabulary_map)
 from quarry.session import run_dir
+from quarry.sources.records import read_csv_records
 from quarry.sources.tables import read_table, write_parquet
 
 NUM_WORDS = 1000
 TRAINING_ROWS = 100_000  # labelled texts that a classifier learns from at most; every text is scored
 
 
+TEXT_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("keyword", T.StringType()), T.StructField("location", T.StringType()),
+    T.StructField("text", T.StringType()), T.StructField("target", T.IntegerType())])
+
+
+def import_labelled_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Load labelled texts from their CSV export at ``path`` into a typed table, and return that table.
+
+    Texts keep their line breaks, quotes, commas and white space; an empty field is null.
+    """
+    records = read_csv_records(spark, path, TEXT_SCHEMA)
+    return spark.read.parquet(write_parquet(records, f"{run_dir(spark, 'labelled_texts')}/table"))
+
+
 def load_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tweets")
 

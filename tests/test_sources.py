@@ -1,3 +1,4 @@
+import csv
 import json
 import os
 
@@ -5,6 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from quarry.sources import tables as S
+from quarry.sources.records import read_csv_records
 
 
 def test_csv_round_trip_with_list_cells(spark, tmp_path):
@@ -56,3 +58,34 @@ def test_scan_files_skips_hidden(spark, tmp_path):
     (theme / ".hidden.mid").write_bytes(b"MThd2")
     rows = S.scan_files(spark, str(tmp_path), "*.mid").collect()
     assert [os.path.basename(r["path"]) for r in rows] == ["a.mid"] and bytes(rows[0]["content"]) == b"MThd1"
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("split", ["128m", "61b"])
+def test_records_that_span_lines(spark, tmp_path, line_end, split):
+    # Texts made up for the test: line breaks, quotes, commas and backslashes in every position.
+    texts = [None, "a\nb", 'say "hi", ok\\', '\r\n lead\n\n"', "  ", '\\"', '""', "end\\", '"all"', "cr\r", "a,b", "é😀\x85", "\n" * 40, " x "]
+    rows = [(i, text, texts[-i % len(texts)], i % 2) for i, text in enumerate(texts * 9)]
+    for part in range(2):
+        with open(tmp_path / f"{part}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=line_end)
+            writer.writerows([("id", "a", "b", "n"), *rows[part::2]])
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("a", T.StringType()),
+                           T.StructField("b", T.StringType()), T.StructField("n", T.IntegerType())])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        if split == "61b":
+            assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        assert sorted(map(tuple, read_csv_records(spark, str(tmp_path), schema).collect())) == rows
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_records_of_an_empty_export(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    (tmp_path / "none.csv").write_text("")
+    (tmp_path / "header.csv").write_text("id\n\n")
+    (tmp_path / "odd.csv").write_text("id\nten\n\n7")
+    assert sorted(map(str, read_csv_records(spark, str(tmp_path), schema).collect())) == ["Row(id=7)", "Row(id=None)"]
