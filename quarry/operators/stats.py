@@ -82,6 +82,44 @@ def exact_quantile_value(df: DataFrame, value: str, q: float) -> DataFrame:
     return out.select("n", F.col(_q_name(q)).alias("quantile"))
 
 
+def level_distance(df: DataFrame, keys: Sequence[str], value: str, side: str) -> DataFrame:
+    """How differently the rows with ``side`` true and false are spread over the levels of ``value``, per ``keys`` group.
+
+    ``distance`` is half the sum of the absolute differences between their shares: 0 if alike, 1 if no level is shared.  A
+    null is a level.  It is null if one side has no rows.
+    """
+    counts = _both_sides(df, [*keys, value], side)
+    totals = counts.groupBy(*keys).agg(F.sum("_a").alias("_all_a"), F.sum("_b").alias("_all_b"))
+    gap = F.abs(F.try_divide("_a", "_all_a") - F.try_divide("_b", "_all_b"))
+    return counts.join(F.broadcast(totals), list(keys)).groupBy(*keys).agg((F.sum(gap) / 2).alias("distance"))
+
+
+def cumulative_distance(df: DataFrame, keys: Sequence[str], value: str, side: str) -> DataFrame:
+    """Largest difference between the shares of both sides' values at or below any value, per ``keys`` group.
+
+    ``side`` and nulls as in ``level_distance``; rows with a null ``value`` don't count.  Values are counted, cut into ranges
+    of about equally many distinct ones and stored.  Each range is sorted by itself and starts from the totals of the lower
+    ones, so no task sorts all values of a group.
+    """
+    keys = list(keys)
+    folder = run_dir(df.sparkSession, "cumulative_distance")
+    counts = _both_sides(df.filter(F.col(value).isNotNull()), [*keys, value], side)
+    counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    counts = df.sparkSession.read.parquet(folder)
+    group, lower = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_a").alias("_in_a"), F.sum("_b").alias("_in_b")).select(
+        *keys, "_range", *[F.sum(f"_in_{s}").over(group).alias(f"_all_{s}") for s in "ab"],
+        *[F.coalesce(F.sum(f"_in_{s}").over(lower), F.lit(0)).alias(f"_before_{s}") for s in "ab"])
+    rising = Window.partitionBy(*keys, "_range").orderBy(value)
+    share = [F.try_divide(F.col(f"_before_{s}") + F.col(f"_up_to_{s}"), F.col(f"_all_{s}")) for s in "ab"]
+    placed = counts.withColumns({f"_up_to_{s}": F.sum(f"_{s}").over(rising) for s in "ab"})
+    return placed.join(ranges, [*keys, "_range"]).groupBy(*keys).agg(F.max(F.abs(share[0] - share[1])).alias("distance"))
+
+
+def _both_sides(df: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.count_if(F.col(side)).alias("_a"), F.count_if(~F.col(side)).alias("_b"))
+
+
 def shares(df: DataFrame, keys: Sequence[str], within: Sequence[str] = (), count_name: str = "rows",
            share_name: str = "share") -> DataFrame:
     """Row counts per ``keys`` and their percentage of the rows of each ``within`` group.

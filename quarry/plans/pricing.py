@@ -26,6 +26,7 @@ from quarry.ml.encoding import DesignEstimator, fit_design, layout_rows
 from quarry.ml.linear import fit_least_squares, ranked_terms, sufficient_stats, total
 from quarry.ml.registry import load_model, log_run, model_exists, save_model
 from quarry.operators.sampling import split_label
+from quarry.operators.stats import cumulative_distance, level_distance
 from quarry.session import job_dir, run_dir, shared_dir
 from quarry.sources.tables import read_table, write_parquet
 
@@ -325,3 +326,50 @@ def price_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not model_exists(spark, path):
         price_model_training(spark, tables_dir)
     return score_requests(spark, distinct_requests(load_requests(spark, tables_dir)), path)
+
+
+# ---------------------------------------------------------------- drift
+
+def feature_drift(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per feature, how far the features of priced requests lie from those of the listings a model learned from.
+
+    ``outside`` counts requests beyond the listings' range (numbers) or with a level that no listing has.  ``distance`` runs
+    from 0 (alike) to 1: the largest difference of the cumulative shares for numbers, half the summed difference of the
+    shares for levels.  Shares and distances are null if there are no requests or no listings.
+    """
+    folder = run_dir(requests.sparkSession, "feature_drift")
+    both = requests.select(*FIELDS, F.lit(True).alias("asked")).unionByName(listings.select(*FIELDS, F.lit(False).alias("asked")))
+    both = requests.sparkSession.read.parquet(write_parquet(both, folder))  # request bodies are parsed once
+    long = lambda fields, kind: both.select("asked", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast(kind).alias("value")) for f in fields])))
+    numbers, levels = long(INT_FIELDS, "bigint"), long([f for f in FIELDS if f not in INT_FIELDS], "string")
+
+    end = lambda pick, asked: pick(F.when(F.col("asked") == asked, F.col("value")))
+    ranges = numbers.groupBy("feature").agg(end(F.min, False).alias("listing_min"), end(F.max, False).alias("listing_max"),
+                                            end(F.min, True).alias("request_min"), end(F.max, True).alias("request_max"))
+    beyond = (F.col("value") < F.col("listing_min")) | (F.col("value") > F.col("listing_max")) | F.col("listing_min").isNull()
+    numbers_out = numbers.filter("asked").join(F.broadcast(ranges), "feature").groupBy("feature").agg(F.count_if(beyond).alias("outside"))
+    counts = levels.groupBy("feature", "value").agg(F.count_if("asked").alias("asked"), F.count_if(~F.col("asked")).alias("listed"))
+    unseen = (F.col("listed") == 0) & (F.col("asked") > 0)
+    levels_out = counts.groupBy("feature").agg(F.sum(F.when(unseen, F.col("asked")).otherwise(0)).alias("outside"),
+                                               F.count_if(unseen).alias("unseen_levels"))
+    outside = numbers_out.join(ranges, "feature", "right").unionByName(levels_out, allowMissingColumns=True)
+    distance = cumulative_distance(numbers, ["feature"], "value", "asked").unionByName(
+        level_distance(levels, ["feature"], "value", "asked"))
+
+    sizes = both.agg(F.count_if("asked").alias("requests"), F.count_if(~F.col("asked")).alias("listings"))
+    features = sizes.select("*", F.explode(F.array(*map(F.lit, FIELDS))).alias("feature"))
+    found = features.join(outside, "feature", "left").join(distance, "feature", "left")
+    out = F.coalesce("outside", F.lit(0)).cast("bigint")
+    is_number = F.col("feature").isin(*INT_FIELDS)
+    return found.select(
+        "feature", "requests", out.alias("outside"),
+        F.when(F.col("listings") > 0, F.try_divide(100.0 * out, "requests")).alias("outside_share"),
+        F.when(~is_number, F.coalesce("unseen_levels", F.lit(0))).cast("bigint").alias("unseen_levels"),
+        "listing_min", "listing_max", "request_min", "request_max", "distance")
+
+
+def request_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature, how received price requests differ from the listings, to tell when the price model needs new training."""
+    conformed = conform_requests(distinct_requests(load_requests(spark, tables_dir)))
+    return feature_drift(conformed.filter("valid"), load_listings(spark, tables_dir))
