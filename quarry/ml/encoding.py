@@ -1,8 +1,8 @@
 """Feature design: standardised numeric columns and one-hot categorical levels.
 
 A design is fitted in one aggregation pass (means, population deviations and
-the distinct levels of each categorical column) and then applied as plain
-Column expressions, so encoding runs inside whole-stage code generation.
+the distinct levels of each categorical column).  As a pipeline stage it looks
+levels up in a table and gives sparse vectors, so any number of levels works.
 
 Conventions, fixed so that named coefficients are comparable across runs:
 - numeric features come after categorical ones unless ``numeric_first``;
@@ -21,16 +21,17 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_LEVELS = 10_000
+MAX_LEVELS = 1_000_000  # names of levels are held by the driver and sent to tasks: some 30 MB
 
 
 def level_text(value, kind: str) -> str:
@@ -44,6 +45,11 @@ def level_text(value, kind: str) -> str:
     return str(value)
 
 
+def _lookup_text(value, kind: str) -> str:
+    """A level as Spark writes it, marked so that no text looks like a missing value."""
+    return "null" if value is None else "=" + (str(value).lower() if kind == "bool" else str(value))
+
+
 def _kind(dtype: T.DataType) -> str:
     if isinstance(dtype, T.BooleanType):
         return "bool"
@@ -66,22 +72,38 @@ class Design:
     numeric_first: bool = False
     extras: dict = field(default_factory=dict)
 
-    def features(self) -> list[tuple[str, str, str | None, Column]]:
-        """(name, source column, level text, expression) per feature, in design order."""
-        num = [(f"num__{n['column']}", n["column"], None,
-                (F.col(f"`{n['column']}`").cast("double") - F.lit(n["mean"])) / F.lit(n["scale"]))
-               for n in self.numeric]
+    def features(self) -> list[tuple[str, str, str | None]]:
+        """(name, source column, level text) per feature, in design order."""
+        num = [(f"num__{n['column']}", n["column"], None) for n in self.numeric]
+        cat = [(f"cat__{c['column']}_{text}", c["column"], text)
+               for c in self.categorical for text in (level_text(x, c["kind"]) for x in c["levels"][1:])]
+        return num + cat if self.numeric_first else cat + num
+
+    def names(self) -> list[str]:
+        return [f[0] for f in self.features()]
+
+    def widest(self) -> dict:
+        """The categorical column with the most levels."""
+        return max(self.categorical, key=lambda c: len(c["levels"]))
+
+    def narrow_features(self) -> list[Column]:
+        """Expressions of the features, in design order, without those of the widest categorical column."""
+        num = [(F.col(f"`{n['column']}`").cast("double") - F.lit(n["mean"])) / F.lit(n["scale"]) for n in self.numeric]
         cat = []
-        for c in self.categorical:
+        for c in (c for c in self.categorical if c is not self.widest()):
             col = F.col(f"`{c['column']}`")
             for level in c["levels"][1:]:
-                cond = col.isNull() if level is None else (col == F.lit(level))
-                cat.append((f"cat__{c['column']}_{level_text(level, c['kind'])}", c["column"],
-                            level_text(level, c["kind"]), F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0))))
+                cat.append(F.when(col.isNull() if level is None else (col == F.lit(level)), F.lit(1.0)).otherwise(F.lit(0.0)))
         return num + cat if self.numeric_first else cat + num
 
-    def names(self) -> list[str]:
-        return [f[0] for f in self.features()]
+    def in_order(self, narrow: np.ndarray, wide: np.ndarray) -> np.ndarray:
+        """Coefficients in design order, from those of ``narrow_features`` and of the widest column's levels."""
+        before = len(self.numeric) if self.numeric_first else 0
+        for c in self.categorical:
+            if c is self.widest():
+                break
+            before += max(0, len(c["levels"]) - 1)
+        return np.concatenate([narrow[:before], wide[1:], narrow[before:]])
 
     def to_json(self) -> str:
         return json.dumps({"numeric": self.numeric, "categorical": self.categorical,
@@ -153,7 +175,7 @@ def _typed_level(text: str, dtype: T.DataType):
 
 def layout_rows(design: Design) -> list[tuple[int, str, str, str | None]]:
     """(position, name, source column, level) for every feature."""
-    return [(i, name, src, level) for i, (name, src, level, _) in enumerate(design.features())]
+    return [(i, *feature) for i, feature in enumerate(design.features())]
 
 
 class DesignModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -172,12 +194,26 @@ class DesignModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return Design.from_json(self.getOrDefault(self.spec))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        feats = self.design().features()
-        tmp = [f"_f{i}" for i in range(len(feats))]
-        with_cols = dataset.withColumns({t: f[3] for t, f in zip(tmp, feats, strict=True)})
-        out = VectorAssembler(inputCols=tmp, outputCol=self.getOrDefault(self.outputCol),
-                              handleInvalid="keep").transform(with_cols)
-        return out.drop(*tmp)
+        """Levels are looked up in a table and become sparse vectors, so the plan doesn't grow with their number.
+
+        The first level is not in the table: like an unknown one it has no feature of its own.
+        """
+        design = self.design()
+        num = [f"_n{i}" for i in range(len(design.numeric))]
+        out = dataset.withColumns({t: (F.col(f"`{n['column']}`").cast("double") - F.lit(n["mean"])) / F.lit(n["scale"])
+                                   for t, n in zip(num, design.numeric, strict=True)})
+        used = [c for c in design.categorical if len(c["levels"]) > 1]
+        texts, places, cat = ([f"_{kind}{i}" for i in range(len(used))] for kind in ("t", "i", "c"))
+        out = out.withColumns({t: F.coalesce(F.concat(F.lit("="), F.col(f"`{c['column']}`").cast("string")), F.lit("null"))
+                               for t, c in zip(texts, used, strict=True)})
+        for c, text, place in zip(used, texts, places, strict=True):
+            levels = [_lookup_text(x, c["kind"]) for x in c["levels"][1:]]
+            out = StringIndexerModel.from_labels(levels, text, place, handleInvalid="keep").transform(out)
+        if used:
+            out = OneHotEncoder(inputCols=places, outputCols=cat, dropLast=True).fit(out).transform(out)
+        order = num + cat if design.numeric_first else cat + num
+        out = VectorAssembler(inputCols=order, outputCol=self.getOrDefault(self.outputCol), handleInvalid="keep").transform(out)
+        return out.drop(*num, *texts, *places, *cat)
 
 
 class DesignEstimator(Estimator, DefaultParamsReadable, DefaultParamsWritable):

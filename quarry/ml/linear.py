@@ -158,7 +158,7 @@ def _lasso_objective(g: np.ndarray, c: np.ndarray, lam: float, x: np.ndarray) ->
     return float(0.5 * x @ g @ x - c @ x + lam * np.abs(x).sum())
 
 
-def _lasso_exact(g: np.ndarray, c: np.ndarray, lam: float, live: np.ndarray) -> np.ndarray:
+def lasso_minimiser(g: np.ndarray, c: np.ndarray, lam: float, live: np.ndarray) -> np.ndarray:
     """Exact minimiser of 0.5 b'Gb - c'b + lam |b|_1 by feature-sign search.
 
     A short coordinate-descent run gives a starting support.  Each step then
@@ -228,27 +228,11 @@ def fit_lasso_normalised(s: Stats, alpha: float) -> tuple[float, np.ndarray]:
     d = np.where(live, norms, 1.0)
     g = sxx / np.outer(d, d)
     c = sxy / d
-    beta = _lasso_exact(g, c, s.n * alpha, live)
+    beta = lasso_minimiser(g, c, s.n * alpha, live)
     b = np.where(live, beta / d, 0.0)
     return float(my - mx @ b + s.shift), b
 
 
-def r2_score(s: Stats, intercept: float, b: np.ndarray) -> float:
-    """1 - SSE / SST of the model on the rows summarised by ``s``."""
-    a = intercept - s.shift
-    sse = (s.yty - 2 * a * s.sy - 2 * b @ s.xty + s.n * a * a + 2 * a * (b @ s.sx) + b @ s.xtx @ b)
-    sst = s.yty - s.sy * s.sy / s.n
-    if sst <= 0:
-        return float("nan")
-    return float(1.0 - sse / sst)
-
-
-def rmse(s: Stats, intercept: float, b: np.ndarray) -> float:
-    a = intercept - s.shift
-    sse = (s.yty - 2 * a * s.sy - 2 * b @ s.xty + s.n * a * a + 2 * a * (b @ s.sx) + b @ s.xtx @ b)
-    return float(np.sqrt(max(sse, 0.0) / s.n))
-
-
 def ranked_terms(names: Sequence[str], intercept: float, b: np.ndarray) -> list[tuple[str, float, int | None]]:
     """(term, coefficient, rank) rows: rank 1 for the largest |coefficient|, ties by name; intercept unranked."""
     order = sorted(range(len(names)), key=lambda i: (-abs(b[i]), names[i]))

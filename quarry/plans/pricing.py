@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.ml.encoding import DesignEstimator, fit_design, layout_rows
-from quarry.ml.linear import fit_least_squares, ranked_terms, sufficient_stats, total
+from quarry.ml.levels import fit_ridge, level_stats, predicted
+from quarry.ml.linear import ranked_terms, total
 from quarry.ml.registry import load_model, log_run, model_exists, save_model
 from quarry.operators.sampling import split_label
 from quarry.operators.stats import cumulative_distance, level_distance
@@ -113,29 +114,29 @@ SELECT 'engine_power', CAST(count(engine_power) AS BIGINT), avg(engine_power),
 
 
 def price_fit(listings: DataFrame):
-    """Design, intercept and coefficients of the least-squares daily price on ``listings``."""
+    """Design and least-squares model of the daily price on ``listings``; no model if there are none."""
     design = fit_design(listings, NUMERIC, CATEGORICAL, extras={"target_mean": F.avg(TARGET)})
-    stats = sufficient_stats(listings, [f[3] for f in design.features()], F.col(TARGET),
-                             shift=design.extras["target_mean"] or 0.0)
-    return design, *fit_least_squares(total(stats))
+    wide = design.widest()
+    stats = level_stats(listings, design.narrow_features(), wide["column"], wide["levels"], F.col(TARGET),
+                        shift=design.extras["target_mean"] or 0.0)
+    return design, fit_ridge(total(stats)) if stats else None
 
 
 def listing_price_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares coefficients of the daily price on all listings, ranked by magnitude."""
-    design, a, b = price_fit(load_listings(spark, tables_dir))
-    schema = "name string, coefficient double, rank int"
-    return spark.createDataFrame(ranked_terms(design.names(), a, b), schema)
+    design, model = price_fit(load_listings(spark, tables_dir))
+    terms = ranked_terms(design.names(), model.intercept, design.in_order(model.weights, model.levels)) if model else []
+    return spark.createDataFrame(terms, "name string, coefficient double, rank int")
 
 
 def listing_price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's daily price beside the price that least squares expects for a car like it."""
     listings = load_listings(spark, tables_dir)
-    design, a, b = price_fit(listings)
-    expected = F.lit(float(a))
-    for (*_, feature), weight in zip(design.features(), b, strict=True):
-        expected = expected + F.lit(float(weight)) * feature
-    priced = listings.select("listing_id", TARGET, expected.alias("expected_price"))
-    return priced.withColumn("price_ratio", F.when(F.col("expected_price") > 0, F.col(TARGET) / F.col("expected_price")))
+    design, model = price_fit(listings)
+    priced = predicted(listings, design, model, "expected_price") if model else listings.withColumn(
+        "expected_price", F.lit(None).cast("double"))
+    ratio = F.when(F.col("expected_price") > 0, F.col(TARGET) / F.col("expected_price"))
+    return priced.select("listing_id", TARGET, "expected_price", ratio.alias("price_ratio"))
 
 
 def listing_category_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +186,7 @@ def runs_path(spark: SparkSession) -> str:
 def price_pipeline() -> Pipeline:
     """Encoding (one-hot levels, standardised numbers) and least squares, as one pipeline."""
     design = DesignEstimator(numericCols=list(NUMERIC), categoricalCols=list(CATEGORICAL), outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol=TARGET, predictionCol="prediction", solver="normal",
+    lr = LinearRegression(featuresCol="features", labelCol=TARGET, predictionCol="prediction", solver="auto",
                           regParam=0.0, elasticNetParam=0.0, standardization=False, fitIntercept=True)
     return Pipeline(stages=[design, lr])
 
