@@ -57,14 +57,14 @@ def _sizes_and_rates(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "mixing")
     (docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                 count_words(F.col(text_column)).alias("size")).write.parquet(f"{folder}/sizes"))
+                 _key(id_column, text_column).alias("key"), count_words(F.col(text_column)).alias("size")).write.parquet(f"{folder}/sizes"))
     sizes = spark.read.parquet(f"{folder}/sizes")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     rates = (target_sizes(cycled_weights(sources, weights), share, most_repeats)
              .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
     rates = rates.withColumn("whole", F.floor("rate")).withColumn("fraction", F.col("rate") - F.col("whole"))
     totals = _by_source(sizes, rates).groupBy("source").agg(*[
-        F.sum(F.when(_chance(seed, F.col("doc_id")) < F.col("fraction"), F.col("size")).otherwise(0)).alias(f"s{seed}")
+        F.sum(F.when(_chance(seed, F.col("key")) < F.col("fraction"), F.col("size")).otherwise(0)).alias(f"s{seed}")
         for seed in range(_SEEDS)])
     offs = F.array(*[F.struct(F.abs(F.col(f"s{seed}") - F.col("fraction") * F.col("source_size")).alias("off"),
                               F.lit(seed).alias("seed")) for seed in range(_SEEDS)])
@@ -73,8 +73,13 @@ def _sizes_and_rates(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.
     return sizes, spark.read.parquet(f"{folder}/rates")
 
 
+def _key(id_column: str, text_column: str) -> Column:
+    """What a document's chance depends on: its id, or its text if it has none."""
+    return F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).otherwise(F.xxhash64(id_column))
+
+
 def _copies() -> Column:
-    return F.col("whole") + (_chance(F.col("seed"), F.col("doc_id")) < F.col("fraction")).cast("long")
+    return F.col("whole") + (_chance(F.col("seed"), F.col("key")) < F.col("fraction")).cast("long")
 
 
 def mix_sizes(docs: DataFrame, **options) -> DataFrame:
@@ -87,7 +92,7 @@ def mix_sizes(docs: DataFrame, **options) -> DataFrame:
 
     ``options``: ``weights`` that sources take in turn (5, 2, 1), ``share`` of all sizes to take (1.5), ``most_repeats`` of
     a source (2), and ``id_column``, ``source_column`` and ``text_column``.  A null source is a source of its own; a null or
-    empty text has size 0.  Copies of a row share its fate.  Reruns agree, in whatever order rows come.
+    empty text has size 0.  Documents that share an id share its fate; those without one go by their text.  Reruns agree, in whatever order rows come.
     """
     sizes, rates = _sizes_and_rates(docs, **options)
     return (_by_source(sizes, rates).withColumn("copies", _copies())
@@ -101,8 +106,9 @@ def _by_source(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, left["source"].eqNullSafe(right["right_source"])).drop("right_source")
 
 
-def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
+                    **options) -> DataFrame:
     """The rows of ``docs``, each as often as ``mix_sizes`` takes it, with their columns unchanged."""
-    _, rates = _sizes_and_rates(docs, id_column=id_column, source_column=source_column, **options)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"))
+    _, rates = _sizes_and_rates(docs, id_column=id_column, source_column=source_column, text_column=text_column, **options)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), _key(id_column, text_column).alias("key"), F.col(source_column).alias("source"))
     return _by_source(rows, rates).select(F.inline(F.array_repeat("row", _copies().cast("int"))))

@@ -58,7 +58,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int, i
 def pack_pieces(pieces: DataFrame, length: int, groups: int) -> DataFrame:
     """Place every piece in a sequence of at most ``length`` ids; adds ``sequence_id`` and ``offset``.
 
-    Pieces are dealt into ``groups`` by a hash of document and piece, and each group is packed on its own: best fit by
+    Pieces are dealt into ``groups`` by a hash of id, piece and content, and each group is packed on its own: best fit by
     falling size, then exchanges between sequences (see ``fill_bins``).  A group wastes less than one sequence more
     than a packing of everything at once, so groups of thousands of pieces cost next to nothing.  Rows that are equal
     are packed as often as they occur.  An empty table gives an empty result.
@@ -78,7 +78,7 @@ def pack_pieces(pieces: DataFrame, length: int, groups: int) -> DataFrame:
         return group.drop_columns(["bin_group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
-    grouped = pieces.withColumn("bin_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("long"))
+    grouped = pieces.withColumn("bin_group", F.pmod(F.xxhash64("doc_id", "piece", "length", "ids_crc32"), F.lit(groups)).cast("long"))
     return grouped.groupBy("bin_group").applyInArrow(pack, schema)
 
 

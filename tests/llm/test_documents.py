@@ -154,6 +154,34 @@ def test_mixture_meets_targets(docs):
         assert Counter(r.doc_id for r in result.collect()) == Counter({d: n for d, n in planned.items() if n})
 
 
+def test_mixture_recomputed(spark):
+    # Word counts made up for the test: one source so small that its target is capped, a null source and null ids.
+    random = np.random.default_rng(9)
+    rows = [(i if i % 3 else None, f"w{i} " * int(n), s) for s, count in (("a", 900), ("b", 300), ("c", 8), (None, 200))
+            for i, n in enumerate(random.integers(1, 60, count))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    size = Counter()
+    for _, text, source in rows:
+        size[source] += len(text.split())
+    weight, target, left = {"a": 5, "b": 2, "c": 1, None: 5}, {}, 1.5 * size.total()
+    while True:  # share by weight, stop sources at twice their size and share the rest again
+        open_ones = [s for s in size if s not in target]
+        over = [s for s in open_ones if weight[s] * left / sum(weight[x] for x in open_ones) > 2 * size[s]]
+        if not over:
+            target |= {s: weight[s] * left / sum(weight[x] for x in open_ones) for s in open_ones}
+            break
+        for s in over:
+            target[s], left = 2.0 * size[s], left - 2 * size[s]
+    taken, without_id = Counter(), set()
+    sources = {(r.doc_id, r.size, r.source_size): r for r in mixing.mix_sizes(docs).collect()}
+    assert {r.source_size: round(r.target, 6) for r in sources.values()} == {size[s]: round(t, 6) for s, t in target.items()}
+    for r in mixing.mixed_documents(docs).collect():
+        taken[r.source] += len(r.text.split())
+    for r in mixing.mix_sizes(docs).filter("doc_id is null").collect():
+        without_id.add((r.source_size, r.copies))
+    assert all(abs(taken[s] - target[s]) <= 60 for s in size) and len(without_id) > len(size)
+
+
 def test_fixed_spans_follow_plain_patterns():
     random = np.random.default_rng(2)
     for _ in range(3000):
