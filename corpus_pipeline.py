@@ -27,9 +27,14 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_duplicates(docs).filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near-duplicates.
+
+    Documents are told apart by a hash of id and text, so those with a null or shared id stay unless they are near-duplicates.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("row"), "text")
+    found = near_duplicates(rows, id_column="key")
+    kept = found.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
