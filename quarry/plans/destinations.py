@@ -266,17 +266,19 @@ def destination_rows(spark: SparkSession, tables_dir: str, records: DataFrame |
     return hotels.join(forecasts, "city", "left").join(coords, "city", "left").select(*DESTINATION_COLUMNS)
 
 
-def destination_table_build(spark: SparkSession, tables_dir: str, table_name: str | None = None) -> DataFrame:
+def destination_table_build(spark: SparkSession, tables_dir: str, table_name: str | None = None,
+                            feed: str | None = None) -> DataFrame:
     """Build the destination table and publish it: CSV, a new warehouse table and the record feed.
 
     Fails, before any work, if a table called ``table_name`` exists; without a name, the table gets a new one.
+    The record feed at ``feed`` gets a new version that replaces the one before; without a path, a new feed is begun.
     """
     out = run_dir(spark, "destination_table_build")
     name = table_name or "destinations_" + out.rsplit("/", 1)[-1]
     if spark.catalog.tableExists(name):
         raise ValueError(f"table {name} exists")
     records = hotel_records_of(spark, tables_dir)
-    feed = write_json_feed(records, f"{out}/hotel_records")
+    feed = write_json_feed(records, feed or f"{out}/hotel_records")
     feed_schema = "location string, name string, url string, score double, description string, lat double, lon double"
     table = destination_rows(spark, tables_dir, spark.read.schema(feed_schema).json(feed))
     stored = f"{out}/warehouse/destinations"
@@ -347,6 +349,7 @@ def hotel_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forecast table upkeep
 
+DAYS_PER_BATCH = 30  # a stopped run loses at most the merge of one batch
 FORECAST_TABLE_COLUMNS = ("city", "response_id", "fetched_at", "temperature_7d", "pop_7d", "weather_7d", "wind_7d")
 
 
@@ -369,11 +372,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def refresh_forecast_table(spark: SparkSession, replies: DataFrame, table_dir: str,
-                           days_per_batch: int | None = None) -> DataFrame:
+                           days_per_batch: int = DAYS_PER_BATCH) -> DataFrame:
     """Merge the replies of every new or changed day into the table at ``table_dir``, batch by batch.
 
     Replies are grouped by the UTC day of fetched_at; ``days_per_batch`` days
-    form one batch, all waiting days by default.  Each merge writes a new
+    form one batch.  Each merge writes a new
     state version and then logs its days with a digest of their replies, so a
     stopped run resumes after the last merge.  A day that got further replies
     since, however late, has another digest and is merged again; merging twice
@@ -389,9 +392,8 @@ def refresh_forecast_table(spark: SparkSession, replies: DataFrame, table_dir: s
         version, merged_days = max(r["version"] for r in log), {(r["day"], r["digest"]) for r in log}
         state = spark.read.parquet(f"{state_root}/v={version}")
     pending = [(r["day"], r["digest"]) for r in days if (r["day"], r["digest"]) not in merged_days]
-    size = days_per_batch or max(len(pending), 1)
-    for start in range(0, len(pending), size):
-        chunk = pending[start:start + size]
+    for start in range(0, len(pending), days_per_batch):
+        chunk = pending[start:start + days_per_batch]
         batch = replies.filter(day.isin([d for d, _ in chunk]))
         merged = merge_forecasts(state, batch)
         version = max([version, *versions(spark, state_root)]) + 1  # passes over what a stopped run left

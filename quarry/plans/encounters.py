@@ -116,14 +116,17 @@ def likeness(a: Column, b: Column) -> Column:
     both = F.filter(F.zip_with(a, b, lambda x, y: F.struct(x.alias("x"), y.alias("y"), (x * x).alias("xx"), (y * y).alias("yy"),
                                                            (x * y).alias("xy"))), lambda p: p["xy"].isNotNull())
     names = ("n", "x", "y", "xx", "yy", "xy")
-    start = F.struct(*[F.lit(0.0).alias(m) for m in names])
+    ends = {f"{pick.__name__}_{m}": (pick, m) for pick in (F.least, F.greatest) for m in ("x", "y")}
+    start = F.struct(*[F.lit(0.0).alias(m) for m in names], *[F.lit(None).cast("double").alias(e) for e in ends])
 
     def add(total, p):
-        return F.struct((total["n"] + 1).alias("n"), *[(total[m] + p[m]).alias(m) for m in names[1:]])
+        return F.struct((total["n"] + 1).alias("n"), *[(total[m] + p[m]).alias(m) for m in names[1:]],
+                        *[pick(total[e], p[m]).alias(e) for e, (pick, m) in ends.items()])
 
     def correlation(t):
         spread = (t["n"] * t["xx"] - t["x"] * t["x"]) * (t["n"] * t["yy"] - t["y"] * t["y"])
-        return F.when(spread > 0, (t["n"] * t["xy"] - t["x"] * t["y"]) / F.sqrt(spread))
+        varied = (t["least_x"] < t["greatest_x"]) & (t["least_y"] < t["greatest_y"])  # sums of equal scores may round apart
+        return F.when(varied & (spread > 0), (t["n"] * t["xy"] - t["x"] * t["y"]) / F.sqrt(spread))
 
     return F.aggregate(both, start, add, correlation)
 

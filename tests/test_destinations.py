@@ -54,7 +54,7 @@ def test_coordinates_edge_cases(spark):
 
 def test_forecast_upsert_independent_of_batches(spark, sf001, tmp_path):
     replies = D.load(spark, sf001, "api_responses")
-    one = sorted(D.refresh_forecast_table(spark, replies, str(tmp_path / "a"), days_per_batch=None).collect())
+    one = sorted(D.refresh_forecast_table(spark, replies, str(tmp_path / "a"), days_per_batch=10_000).collect())
     daily = sorted(D.refresh_forecast_table(spark, replies, str(tmp_path / "b"), days_per_batch=1).collect())
     again = sorted(D.refresh_forecast_table(spark, replies, str(tmp_path / "b"), days_per_batch=1).collect())
     direct = sorted(D.city_forecasts(replies).select(*D.FORECAST_TABLE_COLUMNS).collect())
@@ -195,4 +195,30 @@ def test_named_outputs_are_renewed_refused_or_carried_on(spark, sf0001, tmp_path
     spark.sql("DROP TABLE destinations_named_in_test")
     merged = [sorted(map(repr, D.forecast_refresh_upsert(spark, sf0001, str(tmp_path / "forecasts")).collect())) for _ in range(2)]
     assert merged[0] == merged[1]
-    assert spark.read.parquet(str(tmp_path / "forecasts" / "log")).select("version").distinct().count() == 1
+    log = spark.read.parquet(str(tmp_path / "forecasts" / "log"))
+    assert log.select("version").distinct().count() == -(-log.count() // D.DAYS_PER_BATCH)
+
+
+def test_second_build_replaces_the_feed(spark, sf0001, odd, tmp_path):
+    feed = str(tmp_path / "feed")
+    for tables in (sf0001, odd):
+        D.destination_table_build(spark, tables, feed=feed)
+        assert spark.read.json(newest_version(spark, feed)).count() == D.hotel_records_of(spark, tables).count()
+
+
+def test_first_forecast_run_resumes_after_a_stop(spark, sf001, tmp_path, monkeypatch):
+    replies, table, merge, merged = D.load(spark, sf001, "api_responses"), str(tmp_path / "t"), D.merge_forecasts, []
+
+    def stopping(state, batch):
+        merged.append(batch.select(F.to_date("fetched_at")).distinct().count())
+        if len(merged) == 3:
+            raise RuntimeError("stopped")
+        return merge(state, batch)
+
+    monkeypatch.setattr(D, "merge_forecasts", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        D.refresh_forecast_table(spark, replies, table, days_per_batch=7)
+    found = sorted(D.refresh_forecast_table(spark, replies, table, days_per_batch=7).collect())
+    days = replies.select(F.to_date("fetched_at")).distinct().count()
+    assert sum(merged) == days + merged[2]  # only the batch that was stopped is merged again
+    assert found == sorted(D.city_forecasts(replies).select(*D.FORECAST_TABLE_COLUMNS).collect())

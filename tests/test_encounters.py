@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import encounters as E
 from tests.conftest import assert_matches_sql
@@ -39,3 +40,10 @@ def test_outcome_drivers_sections(spark, sf0001):
 def test_shared_interests_match_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_matches_sql(E.match_rate_by_shared_interests(spark, d), E.MATCH_RATE_BY_SHARED_INTERESTS_SQL, d)
+
+
+def test_equal_scores_have_no_likeness(spark):
+    rows = [([x] * n, [1.0 + i for i in range(n)]) for x in (3.3, 0.7, 0.1) for n in (3, 7, 17)]
+    both = spark.createDataFrame(rows + [(b, a) for a, b in rows] + [([1.0, 2.0, None], [2.0, 4.0, 9.0])], "a array<double>, b array<double>")
+    found = [r[0] for r in both.select(E.likeness(F.col("a"), F.col("b"))).collect()]
+    assert found[:-1] == [None] * 18 and round(found[-1], 9) == 1
