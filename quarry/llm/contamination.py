@@ -17,10 +17,10 @@ from quarry.llm.phrase_index import PhraseIndex
 from quarry.llm.words import Words, text_bytes, text_slices, word_hashes
 from quarry.session import run_dir
 
-_SHARD_WORDS = 1 << 19
+_SHARD_WORDS = 1 << 18
 _BLOCK_WORDS = 1 << 21  # test words sent to all tasks at once: 16 MB
-_PIECE_BYTES = 1 << 20
-_SLICE_BYTES = 4 << 20
+_PIECE_BYTES = 1 << 19
+_SLICE_BYTES = 2 << 20
 _GROUP_BYTES = 16 << 20
 
 _FOLDED = np.zeros(256, np.uint8)  # what each byte counts as; 0 is a gap
