@@ -17,7 +17,7 @@ from quarry.llm.phrase_index import PhraseIndex
 from quarry.llm.words import Words, text_bytes, text_slices, word_hashes
 from quarry.session import run_dir
 
-_SHARD_WORDS = 1 << 18
+_SHARD_WORDS = 1 << 16  # indexes of under half a megabyte, which are easy on the heap
 _BLOCK_WORDS = 1 << 21  # test words sent to all tasks at once: 16 MB
 _PIECE_BYTES = 1 << 19
 _SLICE_BYTES = 2 << 20
