@@ -349,7 +349,7 @@ def hotel_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forecast table upkeep
 
-DAYS_PER_BATCH = 30  # a stopped run loses at most the merge of one batch
+DAYS_PER_BATCH = 90  # a stopped run loses at most the merge of one batch
 FORECAST_TABLE_COLUMNS = ("city", "response_id", "fetched_at", "temperature_7d", "pop_7d", "weather_7d", "wind_7d")
 
 
