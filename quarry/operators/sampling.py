@@ -32,25 +32,33 @@ def split_label(seed: int, cols: Sequence[Column | str], held_out: float, held_l
     return F.when(unit_draw(seed, cols) < F.lit(held_out), F.lit(held_label)).otherwise(F.lit(kept_label))
 
 
-def hash_index(df: DataFrame, seed: int, cols: Sequence[str], buckets: int = 1024, name: str = "index") -> DataFrame:
+def hash_index(df: DataFrame, seed: int, cols: Sequence[str], buckets: int = 1024, name: str = "index",
+               copies: int = 10_000) -> DataFrame:
     """Add a dense 0-based order (a seeded shuffle) of the rows.
 
-    Order is by (hash of seed and ``cols``, then ``cols``).  Rows are spread
-    over ``buckets`` hash buckets, numbered inside each bucket by a window
-    partitioned on the bucket, and shifted by the running total of the
-    smaller buckets (a table of at most ``buckets`` rows).
+    Rows are ordered by a hash of seed and ``cols``, then by their content.
+    Equal rows are counted first and numbered as runs of at most ``copies``,
+    each with a hash of its own, so a row that fills much of the table is
+    spread over the tasks.  Runs fall into ``buckets`` hash buckets, get their
+    places inside each bucket by a window partitioned on the bucket, and are
+    shifted by the rows of the smaller buckets (a table of at most ``buckets``
+    rows).
     """
+    runs = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        "_run", F.explode(F.sequence(F.lit(0), F.floor((F.col("_rows") - 1) / copies))))
     h = seeded_hash(seed, cols)
-    tagged = df.withColumn("_h", h).withColumn("_bucket", F.pmod(F.col("_h"), F.lit(buckets)))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    tagged = runs.withColumns({
+        "_h": F.when(F.col("_run") == 0, h).otherwise(F.xxhash64(h, "_run")),
+        "_size": F.least(F.col("_rows") - F.col("_run") * copies, F.lit(copies))}).withColumn("_bucket", F.pmod("_h", F.lit(buckets)))
+    sizes = tagged.groupBy("_bucket").agg(F.sum("_size").alias("_in_bucket"))
     # At most `buckets` rows: the running total needs no partitioning.
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy("_h", *cols)
-    numbered = tagged.withColumn("_rn", F.row_number().over(within))
-    out = numbered.join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("bigint")).drop(
-        "_h", "_bucket", "_rn", "_offset")
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_in_bucket").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy("_h", *cols, *[c for c in df.columns if c not in cols], "_run")
+    placed = tagged.withColumn("_end", F.sum("_size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    end = F.col("_offset") + F.col("_end")
+    return placed.join(F.broadcast(offsets), "_bucket").select(
+        *df.columns, F.explode(F.sequence(end - F.col("_size"), end - 1)).alias(name))
 
 
 def assign_folds(df: DataFrame, seed: int, cols: Sequence[str], folds: int = 10, name: str = "fold") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.sampling import seeded_hash, unit_draw
 from quarry.operators.sequences import next_in_order, running_total_before
+from quarry.sources.midi import read_midi_notes
 from quarry.sources.tables import read_table
 
 WINDOW_BARS = 16
@@ -24,6 +25,14 @@ def load_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "notes")
 
 
+def import_theme_files(spark: SparkSession, root: str) -> DataFrame:
+    """Notes of a library of MIDI files, ``<root>/<theme>/<seq_id>.mid``, with times in seconds; hidden files are skipped."""
+    place = F.split("path", "/")
+    return read_midi_notes(spark, root).select(
+        F.regexp_extract(F.element_at(place, -1), r"^(-?\d+)\.mid$", 1).cast("bigint").alias("seq_id"), F.element_at(place, -2).alias("theme"),
+        "start", "end", "pitch", "velocity")
+
+
 def visible(notes: DataFrame) -> DataFrame:
     """Notes of files whose name (the part of the path after the last '/') does not start with '.'."""
     name = F.element_at(F.split("path", "/"), -1)
@@ -93,26 +102,26 @@ def sample_theme_files(spark: SparkSession, tables_dir: str, n: int = 3, seed: i
 def windows_of(notes: DataFrame, bars: int = WINDOW_BARS) -> DataFrame:
     """Distinct ``bars``-bar windows of each visible sequence, sliding one bar at a time.
 
-    Each note is copied into the (at most ``bars``) windows that contain it;
-    windows are then assembled per (sequence, first bar) and windows with
-    equal content are kept once, at the smallest first bar.
+    Windows with equal content are kept once, at the smallest first bar.  They are compared by 128 bits that combine a hash
+    of each bar's notes with the bar's place in the window, so only the windows that stay gather their notes.  Notes are
+    numbered by start, so a later bar never has a smaller ``pos``.
     """
     v = visible(notes)
     sizes = v.groupBy("seq_id").agg((F.max("bar") + 1).alias("_B"))
-    tagged = v.join(sizes, "seq_id").filter(F.col("_B") >= bars)
-    lo = F.greatest(F.lit(0), F.col("bar") - (bars - 1))
-    hi = F.least(F.col("bar"), F.col("_B") - bars)
-    spread = tagged.select("seq_id", "theme", "pos", "bar", "pitch",
-                           F.explode(F.sequence(lo, hi)).alias("first_bar"))
-    content = F.struct(F.col("pos"), (F.col("bar") - F.col("first_bar")).alias("rel"), F.col("pitch"))
-    per_window = spread.groupBy("seq_id", "theme", "first_bar").agg(F.array_sort(F.collect_list(content)).alias("c"))
-    keyed = per_window.select("seq_id", "theme", "first_bar",
-                              F.transform("c", lambda x: F.struct(x["rel"], x["pitch"])).alias("content"),
-                              F.transform("c", lambda x: x["pitch"]).alias("pitches"))
-    kept = keyed.groupBy("seq_id", "theme", "content").agg(F.min_by(F.struct("first_bar", "pitches"),
-                                                                    F.col("first_bar")).alias("w"))
-    return kept.select("seq_id", "theme", F.col("w.first_bar").cast("int").alias("first_bar"),
-                       F.size("w.pitches").cast("bigint").alias("notes"), F.col("w.pitches").alias("pitches"))
+    played = v.groupBy("seq_id", "theme", "bar").agg(F.array_sort(F.collect_list(F.struct("pos", "pitch"))).alias("_n")).select(
+        "seq_id", "theme", "bar", F.transform("_n", lambda n: n["pitch"]).alias("_pitches"))
+    first = F.sequence(F.greatest(F.lit(0), F.col("bar") - (bars - 1)), F.least("bar", F.col("_B") - bars))
+    placed = played.join(sizes, "seq_id").filter(F.col("_B") >= bars).select(
+        "seq_id", "theme", "bar", F.md5(F.array_join("_pitches", ",")).alias("_bar_hash"), F.explode(first).alias("first_bar"))
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), F.col("bar") - F.col("first_bar"), "_bar_hash")).alias(f"_hash{half}") for half in (0, 1)]
+    kept = placed.groupBy("seq_id", "theme", "first_bar").agg(*halves).groupBy("seq_id", "theme", "_hash0", "_hash1").agg(
+        F.min("first_bar").alias("first_bar"))
+    inside = kept.select("seq_id", "theme", "first_bar", F.explode(F.sequence("first_bar", F.col("first_bar") + (bars - 1))).alias("bar"))
+    gathered = inside.join(played, ["seq_id", "theme", "bar"]).groupBy("seq_id", "theme", "first_bar").agg(
+        F.array_sort(F.collect_list(F.struct("bar", "_pitches"))).alias("_bars"))
+    pitches = F.flatten(F.transform("_bars", lambda b: b["_pitches"]))
+    return gathered.select("seq_id", "theme", F.col("first_bar").cast("int").alias("first_bar"),
+                           F.size(pitches).cast("bigint").alias("notes"), pitches.alias("pitches"))
 
 
 def note_windows_16bar(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,3 +26,15 @@ def test_seeded_top_k_keeps_all_small_groups(spark):
     sizes = {r["g"]: r["count"] for r in out.groupBy("g").count().collect()}
     assert sizes == {0: 50, 1: 50, 2: 6}
     assert sorted(out.collect()) == sorted(seeded_top_k(df.repartition(5), "g", 50, 0, ["v"]).collect())
+
+
+def test_a_row_that_fills_the_table_is_numbered_by_many_tasks(spark):
+    rows = spark.range(0, 60_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), F.lit("x").alias("other"))
+    indexed = hash_index(rows, 3, ["key"], copies=100)
+    assert sorted(r["index"] for r in indexed.collect()) == list(range(60_000))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # small partitions would be put together
+    try:
+        repeated = indexed.filter("key is null").groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert repeated.sum() == 20_000 and repeated.max() < 10_000
