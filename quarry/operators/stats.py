@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from quarry.session import run_dir
 
+BROADCAST_GROUPS = 100_000
+SERIES_TERMS = 24  # of the density's power series: its relative error stays below 1e-12 up to 20 bandwidths from a value
+
 
 def _q_name(q: float) -> str:
     return "q" + format(q, ".6f").replace(".", "_").rstrip("0")
@@ -247,26 +250,41 @@ def gaussian_density(df: DataFrame, value: str, key: str, points: int = 100) ->
     """Gaussian kernel density per ``key`` group on a shared grid of ``points``.
 
     Bandwidth h = s * n^(-1/5) (s the sample deviation).  The grid spans the
-    smallest to the largest value over all groups.  Equal values are counted
-    first; each distinct one is expanded into its ``points`` kernel terms, which
-    partial aggregation sums per group and grid point.  Groups with s = 0 or
-    fewer than two values give no rows.
+    smallest to the largest value over all groups.  Groups with s = 0 or fewer
+    than two values give no rows.
+
+    Values are summed up in cells a quarter of h wide.  With u and t the
+    distances of a value and a grid point from the cell's centre, in units of
+    h * sqrt(2), the kernel is exp(-t^2) * exp(-u^2) * exp(2 t u).  The last
+    factor's power series needs only the cell's sums of exp(-u^2) * u^k, so no
+    value is copied to the grid's points.  Values are stored first, as they may
+    be costly to work out and are needed for the bandwidths too.
     """
-    v = F.col(value)
-    vals = df.filter(v.isNotNull()).select(key, value)
-    span = vals.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    lo, hi = span["lo"], span["hi"]
-    if lo is None:
+    folder = run_dir(df.sparkSession, "density")
+    df.select(key, F.col(value).cast("double").alias("_v")).write.parquet(folder)
+    vals = df.sparkSession.read.parquet(folder).filter("_v is not null")
+    groups = vals.groupBy(key).agg(F.count("_v").alias("_n"), F.stddev_samp("_v").alias("_s"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    lo, hi, found = groups.agg(F.min("_lo"), F.max("_hi"), F.count(F.lit(1))).first()
+    if not found:
         return vals.select(key, F.lit(0).alias("point"), F.lit(0.0).alias("x"), F.lit(0.0).alias("density")).limit(0)
-    stats = vals.groupBy(key).agg(F.count(v).alias("_n"), F.stddev_samp(v).alias("_s"))
-    stats = stats.filter((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn(
-        "_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    step = (hi - lo) / float(points - 1)
-    counts = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    per_value = counts.join(stats, key).select(
-        key, value, "_c", "_n", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    x = F.lit(lo) + F.col("point").cast("double") * F.lit(step)
-    z = (x - v) / F.col("_h")
-    dens = per_value.groupBy(key, "point", "_n", "_h").agg(F.sum(F.col("_c") * F.exp(F.lit(-0.5) * z * z)).alias("_k"))
-    return dens.select(key, "point", (F.lit(lo) + F.col("point").cast("double") * F.lit(step)).alias("x"),
-                       (F.col("_k") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
+    groups = groups.filter((F.col("_n") >= 2) & (F.col("_s") > 0)).select(
+        key, "_n", (F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"))
+    if found <= BROADCAST_GROUPS:
+        groups = F.broadcast(groups)
+
+    width, unit = F.col("_h") / 4, F.col("_h") * math.sqrt(2)
+    centre = F.lit(lo) + (F.col("_cell") + 0.5) * width
+    placed = vals.join(groups, key).withColumn("_cell", F.floor((F.col("_v") - lo) / width)).select(
+        key, "_n", "_h", "_cell", ((F.col("_v") - centre) / unit).alias("_u"))
+    cells = placed.groupBy(key, "_n", "_h", "_cell").agg(
+        *[F.sum(F.exp(-F.col("_u") * F.col("_u")) * F.pow("_u", F.lit(float(k)))).alias(f"_m{k}") for k in range(SERIES_TERMS)])
+
+    x = F.lit(lo) + F.col("point").cast("double") * F.lit((hi - lo) / float(points - 1))
+    near = cells.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn("_t", (x - centre) / unit)
+    series = F.lit(0.0)
+    for k in reversed(range(SERIES_TERMS)):
+        series = series * 2 * F.col("_t") + F.col(f"_m{k}") / float(math.factorial(k))
+    # exp(-t^2) is zero in double precision from 28 on.
+    kernel = F.when(F.abs("_t") < 28, F.exp(-F.col("_t") * F.col("_t")) * series).otherwise(0.0)
+    return near.groupBy(key, "point", "_n", "_h").agg(F.sum(kernel).alias("_k")).select(
+        key, "point", x.alias("x"), (F.col("_k") / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))).alias("density"))

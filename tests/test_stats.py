@@ -59,3 +59,17 @@ def test_equal_width_histogram_closed_last_bin(spark):
     k1 = {r["bin"]: r["texts"] for r in out if r["k"] == 1}
     assert sum(k0.values()) == 3 and k0[10] == 1 and k0[6] == 1 and k0[1] == 1
     assert k1[1] == 2 and sum(k1.values()) == 2 and len(k1) == 10
+
+
+def test_density_equals_the_direct_sum_far_from_the_values_too(spark):
+    rng = np.random.default_rng(8)
+    values = {"near": np.append(rng.normal(0, 1, 3000).round(2), 0.0), "far": rng.normal(9, 0.7, 500), "equal": np.ones(9), "one": np.ones(1)}
+    rows = spark.createDataFrame([(k, float(v)) for k, vs in values.items() for v in vs] + [("near", None)], "k string, v double")
+    found = S.gaussian_density(rows, "v", "k", points=40).toPandas()
+    assert set(found["k"]) == {"near", "far"}
+    grid = np.linspace(min(map(min, values.values())), max(map(max, values.values())), 40)
+    for k, part in found.groupby("k"):
+        v, part = values[k], part.sort_values("point")
+        h = v.std(ddof=1) * len(v) ** -0.2
+        direct = np.exp(-((grid[:, None] - v) ** 2) / (2 * h * h)).sum(axis=1) / (len(v) * h * np.sqrt(2 * np.pi))
+        assert np.allclose(part["x"], grid) and np.allclose(part["density"], direct, rtol=1e-9, atol=1e-200)
