@@ -48,7 +48,8 @@ def repeated_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
     A task sends each hash of its slice of texts once, so a passage that many documents share is summed before the
     shuffle; windows that occur twice within a slice are known at once.  Each bucket finds the hashes that several
-    slices sent and answers with a bit per window, which is regrouped by slice and cut into documents.
+    slices sent and answers with a bit per window, which is regrouped by slice and cut into documents.  With each bucket
+    go only the texts that have windows in it, so a slice costs the same however many buckets there are.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,15 +65,15 @@ def repeated_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 sent, known = np.empty(len(order), bool), np.empty(len(order), bool)
                 sent[order], known[order] = new, ~once
                 order = np.argsort(bucket, kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                rows = [(b, order[ends[b]:ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
+                used, starts = np.unique(bucket[order], return_index=True)
+                rows = list(zip(used.tolist(), np.split(order, starts[1:])))
                 yield pa.record_batch({
                     "chunk": np.full(len(rows), chunk), "bucket": np.array([b for b, _ in rows], np.int32),
                     "windows": np.array([len(at) for _, at in rows]),
                     "known": pa.array([_bits(known[at]) for _, at in rows], pa.binary()),
                     "sent": pa.array([_bits(sent[at]) for _, at in rows], pa.binary()),
                     "hashes": pa.array([hashes[at[sent[at]]].tobytes() for _, at in rows], pa.binary()),
-                    "texts": pa.array([np.bincount(text[at], minlength=part.num_rows).astype(np.int32).tobytes()
+                    "texts": pa.array([np.stack(np.unique(text[at], return_counts=True)).astype(np.int32).tobytes()
                                        for _, at in rows], pa.binary()),
                     "ids": pa.array([np.stack([np.asarray(part.column(c)) for c in ("id", "row_key")]).tobytes()]
                                     + [None] * (len(rows) - 1), pa.binary())})
@@ -93,11 +94,11 @@ def repeated_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     def regroup(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: r["bucket"])
         ids, keys = np.frombuffer(next(r["ids"] for r in rows if r["ids"]), np.int64).reshape(2, -1)
-        counts = np.stack([np.frombuffer(r["texts"], np.int32) for r in rows])
-        flags = np.concatenate([_flags(r["flags"], n) for r, n in zip(rows, counts.sum(1).tolist())])
-        text = np.repeat(np.tile(np.arange(len(ids)), len(rows)), counts.ravel())
+        text = [np.repeat(*np.frombuffer(r["texts"], np.int32).reshape(2, -1)) for r in rows]
+        flags = np.concatenate([_flags(r["flags"], len(t)) for r, t in zip(rows, text)])
+        text = np.concatenate(text)
         flags = flags[np.argsort(text, kind="stable")]
-        ends = np.cumsum(counts.sum(0))
+        ends = np.cumsum(np.bincount(text, minlength=len(ids)))
         parts = np.split(flags, ends[:-1])
         some = [i for i, part in enumerate(parts) if part.any()]
         return pa.table({"id": ids[some], "row_key": keys[some], "repeated": pa.array([_bits(parts[i]) for i in some], pa.binary())})

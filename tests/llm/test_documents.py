@@ -103,6 +103,12 @@ def test_repeated_passages(docs, monkeypatch, slice_bytes):
         assert found[doc].kept_text == " ".join(x for x, s in zip(w, stays) if s)
 
 
+def test_many_small_buckets_find_the_same_passages(docs, monkeypatch):
+    expected = sorted(map(repr, repeated_passages.without_repeated_passages(docs, 35).collect()))
+    monkeypatch.setattr(repeated_passages, "_BUCKET_BYTES", 200)
+    assert sorted(map(repr, repeated_passages.without_repeated_passages(docs, 35).collect())) == expected
+
+
 def test_simhash_classes(docs):
     def sketch(text):
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
