@@ -5,8 +5,8 @@ text's padded id sequence (padding id 0 included), ReLU hidden layers, and a
 sigmoid output giving the probability of class 1.
 
 Training is parameter averaging: each round broadcasts the current weights,
-every shard takes a fixed number of mini-batch Adam steps on its own rows with
-NumPy, and Spark averages the returned weights (weighted by rows).  Rows are
+every shard takes mini-batch Adam steps on its own rows with NumPy, in whole
+passes so that every row counts, and Spark averages the returned weights (weighted by rows).  Rows are
 dealt to a fixed number of shards by id, so the model depends on the data and
 not on the cluster.  A shard is held in memory: callers bound the training rows.
 The rounds are the learning curve's checkpoints.  Only the weights (a bounded vector) cross the network.
@@ -128,10 +128,9 @@ def _local_training(shape: NetShape, weights: np.ndarray, steps: int, batch: int
         m = [np.zeros_like(p) for p in params]
         v = [np.zeros_like(p) for p in params]
         rng = np.random.default_rng([seed, int(pdf["id"].min())])
-        order = np.zeros(0, np.int64)
-        for step in range(1, steps + 1):
-            order = order if len(order) else rng.permutation(len(y))
-            idx, order = order[:batch], order[batch:]
+        passes = -(-steps // -(-len(y) // batch))
+        chosen = [order[at:at + batch] for order in (rng.permutation(len(y)) for _ in range(passes)) for at in range(0, len(y), batch)]
+        for step, idx in enumerate(chosen, 1):
             for k, g in enumerate(gradients(shape, params, ids[idx], y[idx])):
                 m[k] = 0.9 * m[k] + 0.1 * g
                 v[k] = 0.999 * v[k] + 0.001 * g * g
@@ -152,7 +151,10 @@ class Checkpoint:
 
 def train_rounds(train: DataFrame, shape: NetShape, rounds: int = 5, steps: int = 100, batch: int = 64,
                  lr: float = 1e-3, seed: int = 0, shards: int = 4) -> list[Checkpoint]:
-    """Parameter-averaged training; ``train`` has columns id, ids (padded array<int>), label."""
+    """Parameter-averaged training; ``train`` has columns id, ids (padded array<int>), label.
+
+    In each round a shard passes over its rows as often as it takes to make ``steps`` steps, and at least once.
+    """
     data = train.select("id", "ids", "label").repartition(shards, "id")
     weights = init_weights(shape, seed)
     out = []
