@@ -76,6 +76,35 @@ def rental_chain_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chain_pairs(load_rentals(spark, tables_dir))
 
 
+def late_return_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a late return keeps the next driver waiting, and how often such rentals are cancelled.
+
+    Chained rentals are counted per check-in type and over all, by whether the car came back after their planned start.
+    ``mean_wait`` is in minutes.
+    """
+    wait = F.col("previous_delay") - nan_to_null("time_delta")
+    waited = F.when(wait.isNull(), "unknown").when(wait > 0, "yes").otherwise("no")
+    per_type = chain_pairs(load_rentals(spark, tables_dir)).groupBy("checkin_type", waited.alias("waited")).agg(
+        F.count(F.lit(1)).alias("_pairs"), F.count_if(F.col("state") == "canceled").alias("_canceled"), F.sum(wait).alias("_wait"))
+    scoped = per_type.withColumn("scope", F.explode(F.array(F.lit("all"), "checkin_type")))
+    pairs, canceled = F.sum("_pairs"), F.sum("_canceled")
+    return scoped.groupBy("scope", "waited").agg(
+        pairs.alias("pairs"), canceled.alias("canceled"), (100.0 * canceled / pairs).alias("canceled_share"),
+        F.when(F.col("waited") == "yes", F.sum("_wait") / pairs).alias("mean_wait"))
+
+
+LATE_RETURN_IMPACT_SQL = """
+WITH r AS (SELECT *, if(isnan(delay_at_checkout_in_minutes), NULL, delay_at_checkout_in_minutes) AS delay,
+                  if(isnan(time_delta_with_previous_rental_in_minutes), NULL, time_delta_with_previous_rental_in_minutes) AS gap FROM rentals),
+p AS (SELECT s.checkin_type, s.state, b.delay - s.gap AS wait FROM r s JOIN r b ON s.previous_ended_rental_id = b.rental_id),
+scoped AS (SELECT 'all' AS scope, state, wait FROM p UNION ALL SELECT checkin_type, state, wait FROM p)
+SELECT scope, CASE WHEN wait IS NULL THEN 'unknown' WHEN wait > 0 THEN 'yes' ELSE 'no' END AS waited, count(*) AS pairs,
+       count(*) FILTER (state = 'canceled') AS canceled, 100.0 * count(*) FILTER (state = 'canceled') / count(*) AS canceled_share,
+       avg(wait) FILTER (wait > 0) AS mean_wait
+FROM scoped GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- threshold
 
 def turnaround_threshold_of(rentals: DataFrame, q: float = 0.75) -> DataFrame:

@@ -22,7 +22,7 @@ from quarry.operators.profile import top_values
 from quarry.operators.sampling import hash_index, seeded_hash, split_label
 from quarry.operators.stats import equal_width_histogram, gaussian_density, shares
 from quarry.operators.text import (ENGLISH_STOP_WORDS, drop_listed, encode_ids, fit_vocabulary, lemma_lexicon,
-                                   lemmatize, pad_right, remove_stop_words, token_occurrences, vocabulary_map)
+                                   lemmatize, pad_right, remove_stop_words, token_occurrences, tokens, vocabulary_map)
 from quarry.session import run_dir
 from quarry.sources.records import read_csv_records
 from quarry.sources.tables import read_table, write_parquet
@@ -124,6 +124,21 @@ def tweet_vocabulary(spark: SparkSession, tables_dir: str, num_words: int = NUM_
     return fit_vocabulary(cleaned(load_tweets(spark, tables_dir)), "id", "clean_text", num_words)
 
 
+def disaster_word_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word, how strongly it points to a real disaster (``odds_ratio`` above 1) or away from one.
+
+    The odds that a text holds the word are compared between both classes, with half a text added to each count so that
+    words of one class alone have a ratio too.
+    """
+    texts = cleaned(load_tweets(spark, tables_dir)).filter("clean_text is not null").select(
+        "clean_text", F.coalesce(F.col("target") == 1, F.lit(False)).alias("_disaster"))
+    disasters, others = texts.agg(F.count_if("_disaster"), F.count_if(~F.col("_disaster"))).first()
+    counts = texts.select("_disaster", F.explode(F.array_distinct(tokens("clean_text"))).alias("word")).groupBy("word").agg(
+        F.count_if("_disaster").alias("disaster_texts"), F.count_if(~F.col("_disaster")).alias("other_texts"))
+    odds = [(F.col(c) + 0.5) / (F.lit(n) - F.col(c) + 0.5) for c, n in (("disaster_texts", disasters), ("other_texts", others))]
+    return counts.withColumn("odds_ratio", odds[0] / odds[1])
+
+
 def encode(texts: DataFrame, mapping: dict[str, int], length: int | None = None) -> tuple[DataFrame, int]:
     """Ids, padded to ``length`` (the longest encoded text when not given), and the pre-padding length."""
     enc = texts.withColumn("_ids", encode_ids("clean_text", mapping)).withColumn("length", F.size("_ids"))
@@ -287,6 +302,13 @@ ranked AS (SELECT f.word, f.cnt, row_number() OVER (ORDER BY f.cnt DESC, c.first
            FROM firsts f JOIN counts c ON c.word = f.word)
 SELECT word, CAST(word_id AS INTEGER) AS word_id, CAST(cnt AS BIGINT) AS count FROM ranked WHERE word_id <= 999""")
 
+DISASTER_WORD_SIGNALS_SQL = ("WITH " + _CLEANED_CTE + """,
+t AS (SELECT coalesce(target = 1, false) AS d, list_distinct(string_split(clean_text, ' ')) AS words FROM cleaned WHERE clean_text IS NOT NULL),
+n AS (SELECT count(*) FILTER (d) AS all_a, count(*) FILTER (NOT d) AS all_b FROM t),
+c AS (SELECT word, count(*) FILTER (d) AS a, count(*) FILTER (NOT d) AS b FROM (SELECT d, unnest(words) AS word FROM t) WHERE word <> '' GROUP BY word)
+SELECT word, a AS disaster_texts, b AS other_texts, ((a + 0.5) / (all_a - a + 0.5)) / ((b + 0.5) / (all_b - b + 0.5)) AS odds_ratio
+FROM c, n""")
+
 TWEET_STOP_WORDS_REMOVED_SQL = ("WITH " + _CLEANED_CTE + """
 SELECT id, array_to_string(list_filter(string_split(clean_text, ' '),
        lambda t: t <> '' AND NOT list_contains([""" + ", ".join(f"'{w}'" for w in sorted(set(ENGLISH_STOP_WORDS))) + """], t)), ' ')

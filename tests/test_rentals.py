@@ -6,6 +6,7 @@ from tests.conftest import assert_matches_sql
 
 SQL_CHECKED = [
     (R.turnaround_threshold, R.TURNAROUND_THRESHOLD_SQL),
+    (R.late_return_impact, R.LATE_RETURN_IMPACT_SQL),
     (R.rental_delay_overview, R.RENTAL_DELAY_OVERVIEW_SQL),
     (R.chained_cancellation_mix, R.CHAINED_CANCELLATION_MIX_SQL),
     (R.cancellation_gap_shares, R.CANCELLATION_GAP_SHARES_SQL),

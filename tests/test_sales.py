@@ -160,3 +160,18 @@ def test_missing_sales_follow_the_fitted_model(spark, sf001):
         want = want + out[c].map(lambda x, c=c: terms.get(f"cat__{c}_{x}", 0.0))
     assert np.allclose(out["estimated_sales"], want, equal_nan=True)
     assert out["estimated_sales"].notna().any()
+
+
+def test_growth_matches_sql(spark, sf001, odd):
+    for tables in (sf001, odd):
+        assert_matches_sql(S.store_sales_growth(spark, tables), S.STORE_SALES_GROWTH_SQL, tables)
+
+
+def test_growth_takes_repeated_weeks_once_and_needs_both_years(spark, tmp_path):
+    rows = [(1.0, "07-01-2022", 10.0), (1.0, "06-01-2023", 30.0), (1.0, "06-01-2023", 30.0), (1.0, "06-01-2023", 20.0),
+            (2.0, "07-01-2022", 0.0), (2.0, "06-01-2023", 5.0), (3.0, "07-01-2022", 5.0), (3.0, "06-01-2023", float("nan")),
+            (4.0, "2022-01-07", 5.0), (4.0, "06-01-2023", 5.0), (5.0, None, 1.0)]
+    spark.createDataFrame(rows, "store double, date string, weekly_sales double").write.parquet(f"{tmp_path}/store_sales.parquet")
+    found = S.store_sales_growth(spark, str(tmp_path)).orderBy("store").collect()
+    assert [(r.store, str(r.week_date), r.sales, r.previous_sales, r.growth) for r in found] == [
+        (1.0, "2023-01-06", 25.0, 10.0, 2.5), (2.0, "2023-01-06", 5.0, 0.0, None)]

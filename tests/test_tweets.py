@@ -14,6 +14,7 @@ SQL_CHECKED = [
     (W.tweet_class_balance, W.TWEET_CLASS_BALANCE_SQL),
     (W.repeated_clean_texts, W.REPEATED_CLEAN_TEXTS_SQL),
     (W.tweet_vocabulary, W.TWEET_VOCABULARY_SQL),
+    (W.disaster_word_signals, W.DISASTER_WORD_SIGNALS_SQL),
     (W.tweet_stop_words_removed, W.TWEET_STOP_WORDS_REMOVED_SQL),
     (W.tweet_profile_describe, W.TWEET_PROFILE_DESCRIBE_SQL),
     (W.tweet_text_profile, W.TWEET_TEXT_PROFILE_SQL),
