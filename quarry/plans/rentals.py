@@ -115,7 +115,10 @@ def turnaround_threshold_of(rentals: DataFrame, q: float = 0.75) -> DataFrame:
     successor check-in type, ``affected_rentals`` counts completed chained
     rentals whose gap is below it or unknown.
     """
-    pairs = chain_pairs(rentals)
+    spark, folder = rentals.sparkSession, run_dir(rentals.sparkSession, "turnaround_threshold")
+    # Both steps read the pairs, so the join runs once and its few needed columns are stored.
+    chain_pairs(rentals).select("checkin_type", "state", "time_delta", "previous_delay").write.parquet(folder)
+    pairs = spark.read.parquet(folder)
     late_before_cancel = pairs.filter((F.col("state") == "canceled") & (F.col("previous_delay") > 0))
     threshold = exact_quantile_value(late_before_cancel, "previous_delay", q).first()["quantile"]
     t = F.lit(threshold).cast("double")
