@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.components import connected_components
 from quarry.llm.vectors import as_matrix, same_width
@@ -115,6 +116,23 @@ def _linked(a: np.ndarray, ids_a: np.ndarray, b: np.ndarray, ids_b: np.ndarray,
     return ids[linked], count[linked], least[label[linked]]
 
 
+def _unit(stored: np.ndarray) -> np.ndarray:
+    """Rows as doubles of length one."""
+    whole = stored.astype(np.float64)
+    return whole / np.linalg.norm(whole, axis=1, keepdims=True)
+
+
+def block_pairs(blocks: DataFrame) -> DataFrame:
+    """Every two rows of ``blocks`` once, each with itself included, as the structs ``one`` and ``two``.
+
+    Tasks read the blocks where they are stored, so pairs take no disk: shuffling them would copy each block once for
+    every other one.
+    """
+    row = F.struct(*blocks.columns)
+    return (blocks.select(row.alias("one")).hint("shuffle_replicate_nl")
+            .join(blocks.select(row.alias("two")), F.col("one.block") <= F.col("two.block")))
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_id",
                  vector_column: str = "embedding") -> DataFrame:
     """Links between vectors whose cosine, in double precision, is at least ``cosine``.
@@ -125,7 +143,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec
     one also share its links.
 
     Vectors are dealt into blocks by the nearest of a few pivots, so that like vectors share a block; a cover tree is
-    built over each block, and every two blocks meet once in a task that descends both trees.  A dense group so returns
+    built over each block and stored with it, and every two blocks meet once in a task that descends both trees.  Work
+    grows with the square of the rows, stored and shuffled bytes with the rows.  A dense group so returns
     counts and one link per vector, never its pairs.  The pivots are at most 256 rows; they only shape the blocks.
     """
     spark, folder = vectors.sparkSession, run_dir(vectors.sparkSession, "near_vectors")
@@ -133,18 +152,19 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec
     pivots, _ = as_matrix(pa.array(
         [r.vector for r in rows.filter("vector is not null").orderBy(F.xxhash64("id"), "id").limit(_PIVOTS).collect()],
         pa.list_(pa.float64())))
+    kind = np.float32 if rows.schema["vector"].dataType.elementType == T.FloatType() else np.float64  # as exact as the input
 
     def place(batches):
         for batch in batches:
             matrix, at = as_matrix(batch.column("vector"))
-            size = np.linalg.norm(matrix, axis=1)
-            matrix, at = matrix[size > 0] / size[size > 0, None], at[size > 0]
-            left, right = same_width(matrix, pivots)
+            some = np.linalg.norm(matrix, axis=1) > 0
+            matrix, at = matrix[some], at[some]
+            left, right = same_width(_unit(matrix), pivots)
             pivot = (left @ right.T).argmax(1) if len(pivots) else np.zeros(len(at), int)
             yield pa.record_batch({"id": batch.column("id").take(pa.array(at)), "pivot": pivot.astype(np.int32),
-                                   "unit": pa.array([x.tobytes() for x in matrix], pa.binary())})
+                                   "stored": pa.array([x.tobytes() for x in matrix.astype(kind)], pa.binary())})
 
-    rows.mapInArrow(place, "id long, pivot int, unit binary").write.parquet(f"{folder}/placed")
+    rows.mapInArrow(place, "id long, pivot int, stored binary").write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed").filter("id is not null")
     blocks, first, parts, room = 0, [0] * _PIVOTS, [1] * _PIVOTS, 0
     for pivot, count in sorted(tuple(r) for r in placed.groupBy("pivot").count().collect()):
@@ -156,36 +176,38 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec
     block = F.element_at(F.lit(first), at) + F.pmod(F.xxhash64("id"), F.element_at(F.lit(parts), at))
 
     def grow(table: pa.Table) -> pa.Table:
-        unit = [np.frombuffer(x, np.float64) for x in table["unit"].to_pylist()]
-        width = max(map(len, unit))
-        unit = np.stack([np.pad(x, (0, width - len(x))) for x in unit])
-        tree = [x for level in cover_tree(unit) for x in (level.centres, level.reach, level.node)]
+        stored = [np.frombuffer(x, kind) for x in table["stored"].to_pylist()]
+        width = max(map(len, stored))
+        stored = np.stack([np.pad(x, (0, width - len(x))) for x in stored])
+        tree = [x for level in cover_tree(_unit(stored)) for x in (level.centres, level.reach, level.node)]
         return pa.table({"block": table["block"][:1].cast(pa.int32()), "ids": pa.array([np.asarray(table["id"]).tobytes()]),
-                         "width": pa.array([width], pa.int32()), "units": pa.array([unit.tobytes()]),
+                         "width": pa.array([width], pa.int32()), "stored": pa.array([stored.tobytes()]),
                          "tree": pa.array([[x.astype(float).tobytes() for x in tree]], pa.list_(pa.binary()))})
 
-    (placed.select(block.cast("int").alias("block"), "id", "unit").groupBy("block")
-     .applyInArrow(grow, "block int, ids binary, width int, units binary, tree array<binary>")
+    (placed.select(block.cast("int").alias("block"), "id", "stored").repartition(max(1, blocks), "block").groupBy("block")
+     .applyInArrow(grow, "block int, ids binary, width int, stored binary, tree array<binary>")
      .write.parquet(f"{folder}/blocks"))
 
-    def meet(table: pa.Table) -> pa.Table:
-        sides = []
-        for row in table.to_pylist():
-            flat = [np.frombuffer(x) for x in row["tree"]]
-            tree = [Level(flat[k].astype(int), flat[k + 1], flat[k + 2].astype(int)) for k in range(0, len(flat), 3)]
-            sides.append((np.frombuffer(row["ids"], np.int64), np.frombuffer(row["units"]).reshape(-1, row["width"]), tree))
-        (ids_a, a, tree_a), (ids_b, b, tree_b) = sides[0], sides[-1]
-        a, b = same_width(a, b)
-        left, right = _in_reach(a, tree_a, b, tree_b, math.sqrt(max(0, 2 - 2 * cosine)))
-        if len(sides) == 1:
-            left = right = np.union1d(left, right)
-        ids, links, least = _linked(a[left], ids_a[left], b[right], ids_b[right], cosine, len(sides) == 1)
-        return pa.table({"id": ids, "links": links, "least": least})
-
-    partner = F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1)))).alias("partner")
-    (spark.read.parquet(f"{folder}/blocks").select("*", partner)
-     .withColumn("one", F.least("block", "partner")).withColumn("two", F.greatest("block", "partner"))
-     .groupBy("one", "two").applyInArrow(meet, "id long, links long, least long").write.parquet(f"{folder}/links"))
+    def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, list[Level]]:
+        flat = [np.frombuffer(x) for x in row["tree"]]
+        tree = [Level(flat[k].astype(int), flat[k + 1], flat[k + 2].astype(int)) for k in range(0, len(flat), 3)]
+        return np.frombuffer(row["ids"], np.int64), _unit(np.frombuffer(row["stored"], kind).reshape(-1, row["width"])), tree
+
+    def meet(batches):
+        for batch in batches:
+            for at in range(len(batch)):
+                one, two = batch.column("one")[at].as_py(), batch.column("two")[at].as_py()
+                same = one["block"] == two["block"]
+                (ids_a, a, tree_a), (ids_b, b, tree_b) = unpack(one), unpack(two)
+                a, b = same_width(a, b)
+                left, right = _in_reach(a, tree_a, b, tree_b, math.sqrt(max(0, 2 - 2 * cosine)))
+                if same:
+                    left = right = np.union1d(left, right)
+                ids, links, least = _linked(a[left], ids_a[left], b[right], ids_b[right], cosine, same)
+                yield pa.record_batch({"id": ids, "links": links, "least": least})
+
+    (block_pairs(spark.read.parquet(f"{folder}/blocks")).mapInArrow(meet, "id long, links long, least long")
+     .write.parquet(f"{folder}/links"))
     links = spark.read.parquet(f"{folder}/links")
     counts = links.groupBy("id").agg(F.sum("links").alias("n_links"))
     components = connected_components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))

@@ -36,6 +36,14 @@ def test_near_vectors(spark, rows, monkeypatch, tree_rows):
     assert sorted(map(tuple, found)) == [(i, int(linked[i].sum()), int(label[i]), bool(label[i] == i)) for i in range(len(rows))]
 
 
+def test_blocks_meet_without_being_shuffled(spark, tmp_path, capsys):
+    spark.range(7).select(F.col("id").cast("int").alias("block"), F.lit("x").alias("stored")).write.parquet(str(tmp_path / "blocks"))
+    pairs = vector_dedup.block_pairs(spark.read.parquet(str(tmp_path / "blocks")))
+    assert sorted(map(tuple, pairs.select("one.block", "two.block").collect())) == [(i, j) for i in range(7) for j in range(i, 7)]
+    pairs.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_top_products(spark, rows, monkeypatch):
     monkeypatch.setattr(vector_search, "_RANGE_ROWS", 50)
     monkeypatch.setattr(vector_search, "_QUERY_ROWS", 10)
