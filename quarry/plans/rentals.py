@@ -42,6 +42,7 @@ RENTALS_SCHEMA = T.StructType([
 DELAY = "delay_at_checkout_in_minutes"
 PREVIOUS = "previous_ended_rental_id"
 GAP = "time_delta_with_previous_rental_in_minutes"
+ROWS_PER_PART = 1_000_000  # rentals whose ids one task tells apart
 
 
 def load_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,29 +159,40 @@ GROUP BY checkin_type, t.threshold
 
 # ---------------------------------------------------------------- overview
 
+def distinct_per_scope(rentals: DataFrame, column: str, scopes: tuple[str, ...], name: str, parts: int) -> DataFrame:
+    """Distinct values of ``column`` (its count is called ``name``) over 'all' rentals and per check-in type in ``scopes``.
+
+    Rows are dealt to ``parts`` tasks by rental before anything is grouped, so a task never holds more keys than its
+    share of the rentals, however large the files are.  A car with very many rentals is so spread over all tasks.
+    """
+    known = rentals.filter(F.col(column).isNotNull())
+    dealt = known.repartition(parts, "rental_id" if column == "rental_id" else F.coalesce("rental_id", column))
+    found = dealt.groupBy(column).agg(*[F.max(F.col("checkin_type") == s).alias(f"_in_{k}") for k, s in enumerate(scopes)])
+    inside = F.array(F.lit("all"), *[F.when(F.col(f"_in_{k}"), F.lit(s)) for k, s in enumerate(scopes)])
+    return (found.select(F.explode(F.array_compact(inside)).alias("scope")).groupBy("scope")
+            .agg(F.count(F.lit(1)).alias(name)))
+
+
 def delay_overview(rentals: DataFrame, scopes: tuple[str, ...] = ("connect", "mobile")) -> DataFrame:
     """Fleet figures for 'all' rentals and for each check-in type in ``scopes``.
 
-    Both levels come from one rollup pass.  Distinct counts are exact.
+    Distinct counts are exact.  All other figures are sums per check-in type that are added up for 'all'.
     """
     d = F.col(DELAY)
-    agg = rentals.rollup("checkin_type").agg(
-        F.grouping("checkin_type").alias("_g"),
-        F.count_distinct("car_id").alias("cars"),
-        F.count_distinct("rental_id").alias("rentals"),
-        F.avg(d).alias("mean_delay"),
-        F.count(d).alias("_known"),
-        F.count_if(d > 0).alias("_late"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("state") == "canceled").alias("_canceled"),
-    )
-    scope = F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("checkin_type"))
-    out = agg.select(
-        scope.alias("scope"), "cars", "rentals", "mean_delay",
+    parts = -(-rentals.count() // ROWS_PER_PART) or 1
+    per_type = rentals.groupBy("checkin_type").agg(
+        F.sum(d).alias("_delay"), F.count(d).alias("_known"), F.count_if(d > 0).alias("_late"),
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("state") == "canceled").alias("_canceled"))
+    inside = F.array(F.lit("all"), F.when(F.col("checkin_type").isin(*scopes), F.col("checkin_type")))
+    sums = per_type.withColumn("scope", F.explode(F.array_compact(inside))).groupBy("scope").agg(
+        *[F.sum(c).alias(c) for c in ("_delay", "_known", "_late", "_rows", "_canceled")])
+    for column, name in (("car_id", "cars"), ("rental_id", "rentals")):
+        sums = sums.join(distinct_per_scope(rentals, column, scopes, name, parts), "scope", "left")
+    return sums.withColumn("mean_delay", F.try_divide("_delay", "_known")).select(
+        "scope", F.coalesce("cars", F.lit(0)).alias("cars"), F.coalesce("rentals", F.lit(0)).alias("rentals"), "mean_delay",
         round_even("mean_delay").cast("bigint").alias("mean_delay_rounded"),
         F.try_divide(F.lit(100.0) * F.col("_late"), F.col("_known")).alias("late_share"),
         (F.lit(100.0) * F.col("_canceled") / F.col("_rows")).alias("canceled_share"))
-    return out.filter(F.col("scope").isin("all", *scopes))
 
 
 def rental_delay_overview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,22 @@ def test_threshold_without_late_predecessor_is_null(spark):
     assert out[0]["threshold"] is None and out[0]["affected_rentals"] == 1
 
 
+def test_overview_deals_rentals_to_tasks_by_number(spark, monkeypatch, capsys):
+    rows = [(i % 900 if i % 7 else None, i % 40 if i % 3 else 7, ("mobile", "connect", "other", None)[i % 4], "ended", float(i % 5), None, None)
+            for i in range(2000)]
+    monkeypatch.setattr(R, "ROWS_PER_PART", 150)
+    overview = R.delay_overview(_rentals(spark, rows))
+    overview.explain()
+    plan = capsys.readouterr().out
+    for r in overview.collect():
+        inside = [x for x in rows if r["scope"] in ("all", x[2])]
+        assert r["cars"] == len({x[1] for x in inside})
+        assert r["rentals"] == len({x[0] for x in inside} - {None})
+        assert r["mean_delay"] == pytest.approx(sum(x[4] for x in inside) / len(inside))
+    assert len(re.findall(r"hashpartitioning\(.*, 14\), REPARTITION_BY_NUM", plan)) == 2
+    assert "Expand" not in plan  # no task groups copies of its rows for several counts
+
+
 def test_approx_counts_within_error(spark, sf001):
     exact = {r["scope"]: r for r in R.rental_delay_overview(spark, sf001).collect()}
     for r in R.approx_rental_counts(spark, sf001).collect():
