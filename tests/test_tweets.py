@@ -1,11 +1,14 @@
 import math
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import clean_text
+from quarry.ml import classifier
 from quarry.plans import tweets as W
 from tests.conftest import assert_matches_sql
 
@@ -125,6 +128,21 @@ def test_classifier_study_bounds(spark, sf001):
             assert r["accuracy"] >= 0.75
 
 
+def test_scoring_memory_does_not_grow_with_the_batch():
+    shape = classifier.NetShape(1000, 64, (8,))
+    weights = [classifier.init_weights(shape, seed) for seed in (1, 2)]
+    ids = np.random.default_rng(0).integers(0, 1000, (10_000, 12))
+    texts = pd.DataFrame({"id": range(10_000), "ids": list(ids)})
+    tracemalloc.start()
+    scored = pd.concat(classifier._scorer(shape, weights)([texts, texts[:0]]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6  # one row of 1,000 word counts for each text would take 80 MB
+    assert scored["id"].tolist() == list(range(10_000))
+    for k, w in enumerate(weights):
+        np.testing.assert_allclose(scored[f"p{k}"][::97], classifier.forward(shape, shape.unpack(w), ids[::97])[0])
+
+
 def test_texts_are_scored_by_their_words_alone(spark, sf001):
     scored = W.disaster_text_scoring(spark, sf001).toPandas().set_index("id")
     tweets = W.clean_tweets(spark, sf001).toPandas().dropna(subset=["clean_text"]).set_index("id").join(scored)
